@@ -21,7 +21,7 @@ from spokeyard import schemas
 from spokeyard.plans import gold, reports, silver
 from spokeyard.session import configure, new_work_root
 from spokeyard.sources.feeds import Feeds
-from spokeyard.sources.storage import TableStore
+from spokeyard.sources.storage import RefreshStopped, TableStore
 
 COUNTS = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
@@ -265,3 +265,20 @@ spend_by_year = _report("spend_by_year")
 spend_by_signup_age = _report("spend_by_signup_age")
 member_spend_by_rides = _report("member_spend_by_rides")
 member_spend_by_minutes = _report("member_spend_by_minutes")
+
+
+def refresh_restart(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Run a full refresh that stops after its fourth table write, then rerun it
+    from the start into the same folder; report the final table sizes.
+
+    Every step replaces its tables whole, so the rerun leaves the same
+    tables as one uninterrupted refresh.
+    """
+    wh = _warehouse(spark, feed_dir)
+    wh.store.stop_after = 4
+    try:
+        wh.full_refresh()
+    except RefreshStopped:
+        pass
+    wh.store.stop_after = None
+    return counts_frame(spark, wh.full_refresh())

@@ -19,6 +19,10 @@ class SchemaMismatch(ValueError):
     pass
 
 
+class RefreshStopped(RuntimeError):
+    """Raised when a store set to stop after a number of writes reaches it."""
+
+
 def conform_check(df: DataFrame, declared: StructType, name: str) -> None:
     """Raise unless names, order and types equal the declaration."""
     got = [(f.name, f.dataType) for f in df.schema.fields]
@@ -34,6 +38,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.stop_after: int | None = None
+        self.writes = 0
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -44,6 +50,9 @@ class TableStore:
         if declared is not None:
             conform_check(df, declared, name)
         df.write.format(self.fmt).mode("overwrite").save(self.path(name))
+        self.writes += 1
+        if self.stop_after is not None and self.writes >= self.stop_after:
+            raise RefreshStopped(f"stopped after {self.writes} writes")
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
