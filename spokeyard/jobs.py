@@ -241,3 +241,37 @@ def station_components(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stations grouped into networks connected by rides."""
     feeds = _feeds(spark, feed_dir)
     return network.station_components(curation.current_trips(feeds.trip), feeds.station)
+
+
+# ---------------------------------------------------------------- models
+
+
+def member_classifier(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Member probability and predicted flag for every rider with trips."""
+    from spokeyard.models.riders import member_classifier as classify
+
+    feeds = _feeds(spark, feed_dir)
+    return classify(curation.current_trips(feeds.trip), curation.upsert_riders(feeds.rider))
+
+
+def trip_duration_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Predicted duration of every current ride with a start time."""
+    from spokeyard.models.durations import trip_duration_model as predict
+
+    feeds = _feeds(spark, feed_dir)
+    return predict(curation.current_trips(feeds.trip), curation.upsert_riders(feeds.rider))
+
+
+def station_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Expected hourly departures per station for the week after the data."""
+    from spokeyard.models.demand import station_demand_forecast as forecast
+
+    return forecast(_current(spark, feed_dir))
+
+
+def station_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stations grouped into service zones by location and traffic."""
+    from spokeyard.models.zones import station_clusters as cluster
+
+    feeds = _feeds(spark, feed_dir)
+    return cluster(curation.current_trips(feeds.trip), feeds.station)
