@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # Day-first trip time: day, month, year, hour, minute.
 TRIP_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
 INT_ID_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
-ISO_DATE_PATTERN = r"^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\s*$"
+ISO_DATE_PATTERN = r"^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\s*$"
 DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
 # Spellings of a true and a false membership flag, compared after trimming
@@ -38,13 +38,19 @@ def _col(c) -> Column:
 
 
 def parse_trip_time(c) -> Column:
-    """Strict ``dd/MM/yyyy HH:mm`` text to a UTC timestamp, else NULL."""
+    """Strict ``dd/MM/yyyy HH:mm`` text to a UTC timestamp, else NULL.
+
+    One regular-expression match checks the shape; the fields then sit at
+    fixed positions, and ``try_make_timestamp`` rejects impossible dates
+    and times.
+    """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TRIP_TIME_PATTERN, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).cast("int")
 
-    return F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), F.lit(0), F.lit("UTC"))
+    stamp = F.try_make_timestamp(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), F.lit(0), F.lit("UTC"))
+    return F.when(c.rlike(TRIP_TIME_PATTERN), stamp)
 
 
 def parse_int_id(c) -> Column:
@@ -54,14 +60,8 @@ def parse_int_id(c) -> Column:
 
 def parse_iso_date(c) -> Column:
     """Four-digit-year ISO date naming a real date, else NULL."""
-    c = _col(c)
-    body = F.concat_ws(
-        "-",
-        F.regexp_extract(c, ISO_DATE_PATTERN, 1),
-        F.regexp_extract(c, ISO_DATE_PATTERN, 2),
-        F.regexp_extract(c, ISO_DATE_PATTERN, 3),
-    )
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(body, "yyyy-M-d"))
+    body = F.regexp_extract(_col(c), ISO_DATE_PATTERN, 1)
+    return F.when(body != "", F.try_to_date(body, "yyyy-M-d"))
 
 
 def parse_decimal_float(c) -> Column:
