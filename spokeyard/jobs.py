@@ -27,8 +27,12 @@ def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, new_work_root(spark, label))
 
 
-def _current(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return curation.current_trips(_feeds(spark, feed_dir).trip)
+STATIONS = ["start_station_id", "end_station_id"]
+TIMES = ["started_at", "ended_at"]
+
+
+def _current(spark: SparkSession, feed_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return curation.current_trips(_feeds(spark, feed_dir).trip, columns)
 
 
 # ---------------------------------------------------------------- curation
@@ -120,46 +124,52 @@ def incremental_fact_trip(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def station_daily_flow(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily departures, arrivals and net flow per station."""
-    return analytics.station_daily_flow(_current(spark, feed_dir))
+    return analytics.station_daily_flow(_current(spark, feed_dir, STATIONS + TIMES))
 
 
 def top_imbalanced_stations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per day, the five stations with the largest absolute net flow."""
-    return analytics.top_imbalanced_stations(analytics.station_daily_flow(_current(spark, feed_dir)))
+    return analytics.top_imbalanced_stations(analytics.station_daily_flow(_current(spark, feed_dir, STATIONS + TIMES)))
 
 
 def od_pair_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Trips, mean and median duration per origin-destination pair."""
-    return analytics.od_pair_stats(_current(spark, feed_dir))
+    return analytics.od_pair_stats(_current(spark, feed_dir, STATIONS + TIMES))
 
 
 def weekday_hour_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rides and mean duration per weekday and start hour."""
-    return analytics.weekday_hour_profile(_current(spark, feed_dir))
+    return analytics.weekday_hour_profile(_current(spark, feed_dir, TIMES))
 
 
 def bike_type_monthly_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly rides and mean duration per bike type."""
-    return analytics.bike_type_monthly_usage(_current(spark, feed_dir))
+    return analytics.bike_type_monthly_usage(_current(spark, feed_dir, ["rideable_type"] + TIMES))
 
 
 def membership_monthly_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly rides and minutes by current membership."""
     feeds = _feeds(spark, feed_dir)
-    return analytics.membership_monthly_usage(curation.current_trips(feeds.trip), curation.upsert_riders(feeds.rider))
+    return analytics.membership_monthly_usage(
+        curation.current_trips(feeds.trip, ["rider_id"] + TIMES), curation.upsert_riders(feeds.rider)
+    )
 
 
 def rider_monthly_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per rider and month: rides, minutes, payments and spend."""
     feeds = _feeds(spark, feed_dir)
-    return analytics.rider_monthly_summary(curation.current_trips(feeds.trip), curation.dedup_payments(feeds.payment))
+    return analytics.rider_monthly_summary(
+        curation.current_trips(feeds.trip, ["rider_id"] + TIMES), curation.dedup_payments(feeds.payment)
+    )
 
 
 def rider_lifetime_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One row per current rider with lifetime rides, minutes and spend."""
     feeds = _feeds(spark, feed_dir)
     return analytics.rider_lifetime_summary(
-        curation.upsert_riders(feeds.rider), curation.current_trips(feeds.trip), curation.dedup_payments(feeds.payment)
+        curation.upsert_riders(feeds.rider),
+        curation.current_trips(feeds.trip, ["rider_id"] + TIMES),
+        curation.dedup_payments(feeds.payment),
     )
 
 
@@ -186,27 +196,27 @@ def spend_by_year_month(spark: SparkSession, feed_dir: str) -> DataFrame:
 def trip_distance_speed(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Distance between stations and mean speed of each current ride."""
     feeds = _feeds(spark, feed_dir)
-    return analytics.trip_distance_speed(curation.current_trips(feeds.trip), feeds.station)
+    return analytics.trip_distance_speed(curation.current_trips(feeds.trip, STATIONS + TIMES), feeds.station)
 
 
 def round_trip_share(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Share of rides per start station that return to it."""
-    return analytics.round_trip_share(_current(spark, feed_dir))
+    return analytics.round_trip_share(_current(spark, feed_dir, STATIONS))
 
 
 def rolling_station_trips_7d(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily departures per station with a trailing seven-day total."""
-    return analytics.rolling_station_departures(_current(spark, feed_dir))
+    return analytics.rolling_station_departures(_current(spark, feed_dir, ["start_station_id", "started_at"]))
 
 
 def rider_trip_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Count, mean and longest gap between each rider's consecutive ride starts."""
-    return analytics.rider_trip_gaps(_current(spark, feed_dir))
+    return analytics.rider_trip_gaps(_current(spark, feed_dir, ["rider_id", "started_at"]))
 
 
 def trip_chains(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Chains of consecutive rides continuing from where the last ended."""
-    return analytics.trip_chains(_current(spark, feed_dir))
+    return analytics.trip_chains(_current(spark, feed_dir, ["rider_id"] + STATIONS + TIMES))
 
 
 # ---------------------------------------------------------------- approximate and network
@@ -214,33 +224,33 @@ def trip_chains(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def approx_distinct_riders_by_day(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated distinct riders per ride start date."""
-    return approx.approx_distinct_riders_by_day(_current(spark, feed_dir))
+    return approx.approx_distinct_riders_by_day(_current(spark, feed_dir, ["rider_id", "started_at"]))
 
 
 def approx_distinct_riders_by_station(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated distinct riders per start station."""
-    return approx.approx_distinct_riders_by_station(_current(spark, feed_dir))
+    return approx.approx_distinct_riders_by_station(_current(spark, feed_dir, ["rider_id", "start_station_id"]))
 
 
 def approx_duration_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Approximate duration percentiles per bike type."""
-    return approx.approx_duration_quantiles(_current(spark, feed_dir))
+    return approx.approx_duration_quantiles(_current(spark, feed_dir, ["rideable_type"] + TIMES))
 
 
 def approx_heavy_start_stations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Start stations carrying a large share of all rides."""
-    return approx.heavy_start_stations(_current(spark, feed_dir))
+    return approx.heavy_start_stations(_current(spark, feed_dir, ["start_station_id"]))
 
 
 def station_rank(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stationary PageRank of trip flows between stations."""
-    return network.flow_rank(_current(spark, feed_dir))
+    return network.flow_rank(_current(spark, feed_dir, STATIONS))
 
 
 def station_components(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stations grouped into networks connected by rides."""
     feeds = _feeds(spark, feed_dir)
-    return network.station_components(curation.current_trips(feeds.trip), feeds.station)
+    return network.station_components(curation.current_trips(feeds.trip, STATIONS), feeds.station)
 
 
 # ---------------------------------------------------------------- models
@@ -266,7 +276,7 @@ def station_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Expected hourly departures per station for the week after the data."""
     from spokeyard.models.demand import station_demand_forecast as forecast
 
-    return forecast(_current(spark, feed_dir))
+    return forecast(_current(spark, feed_dir, ["start_station_id", "started_at"]))
 
 
 def station_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -274,4 +284,4 @@ def station_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     from spokeyard.models.zones import station_clusters as cluster
 
     feeds = _feeds(spark, feed_dir)
-    return cluster(curation.current_trips(feeds.trip), feeds.station)
+    return cluster(curation.current_trips(feeds.trip, STATIONS), feeds.station)

@@ -18,15 +18,33 @@ from spokeyard.session import ensure_checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def dense_ids(values: DataFrame, value_col: str, id_col: str, partitions: int | None = None) -> DataFrame:
+# Largest domain numbered in a single task: a sort of this many small values
+# fits comfortably in one executor.
+SINGLE_TASK_LIMIT = 5_000_000
+
+
+def dense_ids(
+    values: DataFrame,
+    value_col: str,
+    id_col: str,
+    partitions: int | None = None,
+    domain_bound: int | None = None,
+) -> DataFrame:
     """Distinct ``value_col`` values with ids 1..n, ascending, NULL first.
 
     Strings order by Unicode code point (Spark's binary collation).
+    ``domain_bound`` is a proven upper limit on the number of distinct
+    values (for example the 1,441 minutes of a day and NULL); when it is at
+    most :data:`SINGLE_TASK_LIMIT` the values are numbered by one window in
+    one task, otherwise across range partitions.
     """
+    order = F.col(value_col).asc_nulls_first()
+    if domain_bound is not None and domain_bound <= SINGLE_TASK_LIMIT:
+        distinct = values.select(value_col).distinct()
+        return distinct.select(F.row_number().over(Window.orderBy(order)).cast("int").alias(id_col), value_col)
     spark = values.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(value_col).asc_nulls_first()
     tagged = (
         values.select(value_col)
         .distinct()

@@ -313,16 +313,18 @@ def trip_chains(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
     within ``max_wait_minutes`` of its end.
 
     Rides are ordered by start time, then trip id.  The order is scanned in
-    two levels: within each rider-day, then across the rider's days (at most
-    one row per calendar day), which supplies each day's first ride with the
-    ride before it and numbers the chains.
+    two levels: within each rider-hour, then across the rider's active hours
+    (at most one row per hour of the calendar), which supplies each hour's
+    first ride with the ride before it and numbers the chains.  So even a
+    rider with a large share of all rides never sorts more than one hour of
+    them in one task.
     """
     rides = trips.where(
         F.col("rider_id").isNotNull() & F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
         & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
     ).select(
         "rider_id", "trip_id", "started_at", "ended_at", "start_station_id", "end_station_id", "duration",
-        fn.utc_date("started_at").alias("_day"),
+        F.date_trunc("hour", "started_at").alias("_day"),
     )
     in_day = Window.partitionBy("rider_id", "_day").orderBy("started_at", "trip_id")
     order_key = F.struct("started_at", "trip_id")
@@ -331,7 +333,7 @@ def trip_chains(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
         "_prev_station": F.lag("end_station_id").over(in_day),
         "_pos": F.row_number().over(in_day),
     })
-    # Last ride of each rider-day, then the previous active day's last ride.
+    # Last ride of each rider-hour, then the previous active hour's last ride.
     days = rides.groupBy("rider_id", "_day").agg(
         F.max_by(F.struct("ended_at", "end_station_id"), order_key).alias("_last"),
     )
@@ -346,7 +348,7 @@ def trip_chains(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
     wait = F.unix_seconds("started_at") - F.unix_seconds(prev_end)
     continues = (F.col("start_station_id") == prev_station) & (wait >= 0) & (wait <= max_wait_minutes * 60)
     rides = rides.withColumn("_begins", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
-    # Chain number = chain starts so far in the rider's order: earlier days' starts plus this day's.
+    # Chain number = chain starts so far in the rider's order: earlier hours' starts plus this hour's.
     starts_per_day = rides.groupBy(F.col("rider_id").alias("_r2"), F.col("_day").alias("_d2")).agg(F.sum("_begins").alias("_day_starts"))
     earlier = Window.partitionBy("_r2").orderBy("_d2").rowsBetween(Window.unboundedPreceding, -1)
     starts_per_day = starts_per_day.withColumn("_offset", F.coalesce(F.sum("_day_starts").over(earlier), F.lit(0)))

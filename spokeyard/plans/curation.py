@@ -24,17 +24,38 @@ RIDEABLE_TYPES = ["classic_bike", "electric_bike", "docked_bike"]
 # ---------------------------------------------------------------- current versions
 
 
-def current_trips(trip_feed: DataFrame, copies: bool = False) -> DataFrame:
-    """Latest-landed row per exact trip id, typed as in silver, with its duration."""
-    raw = trip_feed.select(*schemas.feed_columns("trip_feed"), "source_file", "landed_at")
+TRIP_PARSERS = {
+    "started_at": fn.parse_trip_time,
+    "ended_at": fn.parse_trip_time,
+    "rider_id": fn.parse_int_id,
+}
+
+
+def current_trips(trip_feed: DataFrame, columns: list[str] | None = None, copies: bool = False) -> DataFrame:
+    """Latest-landed row per exact trip id, typed as in silver, with its duration.
+
+    ``columns`` names the feed columns a caller needs (all by default).  The
+    latest version is picked with an aggregate over a struct of the carried
+    columns, which the optimizer cannot narrow afterwards, so carrying only
+    what is used keeps the sort and shuffle small.  ``duration`` is added
+    when both times are carried.
+    """
+    feed_cols = schemas.feed_columns("trip_feed") + ["source_file"]
+    wanted = [c for c in feed_cols if c != "trip_id" and (columns is None or c in columns)]
+    raw = trip_feed.select("trip_id", *wanted, "landed_at")
     latest = latest_per_key(raw, "trip_id", "landed_at", copies="copies" if copies else None)
-    extra = ["source_file", "landed_at"] + (["copies"] if copies else [])
-    return silver.with_duration(silver.type_trips(latest, *extra), "duration")
+    typed = [TRIP_PARSERS[c](c).alias(c) if c in TRIP_PARSERS else F.col(c) for c in wanted]
+    out = latest.select("trip_id", *typed, "landed_at", *(["copies"] if copies else []))
+    if "started_at" in wanted and "ended_at" in wanted:
+        out = out.withColumn("duration", fn.duration_minutes("started_at", "ended_at"))
+    return out
 
 
 def dedup_trips(trip_feed: DataFrame) -> DataFrame:
     """One row per trip id: the latest landed version and how many copies arrived."""
-    return current_trips(trip_feed, copies=True).drop("duration")
+    return current_trips(trip_feed, copies=True).drop("duration").select(
+        *schemas.SILVER_TRIP.fieldNames(), "source_file", "landed_at", "copies"
+    )
 
 
 def dedup_payments(payment_feed: DataFrame) -> DataFrame:

@@ -42,15 +42,22 @@ def seen_dates(silver_trip: DataFrame, silver_payment: DataFrame) -> DataFrame:
     return trip_dates.unionByName(silver_payment.select("date"))
 
 
+# Proven bounds on the distinct values of the calendar dimensions: every date
+# with a four-digit year (years 0-9999) plus NULL, and every minute of a day
+# plus NULL.
+DATE_DOMAIN = 10_000 * 366 + 1
+TIME_DOMAIN = 24 * 60 + 1
+
+
 def make_date_dimension(silver_trip: DataFrame, silver_payment: DataFrame) -> DataFrame:
-    return dense_ids(seen_dates(silver_trip, silver_payment), "date", "date_id")
+    return dense_ids(seen_dates(silver_trip, silver_payment), "date", "date_id", domain_bound=DATE_DOMAIN)
 
 
 def make_time_dimension(silver_trip: DataFrame) -> DataFrame:
     minutes = silver_trip.select(
         F.explode(F.array(fn.utc_hhmm("started_at"), fn.utc_hhmm("ended_at"))).alias("time")
     )
-    return dense_ids(minutes, "time", "time_id")
+    return dense_ids(minutes, "time", "time_id", domain_bound=TIME_DOMAIN)
 
 
 def make_station_dimension(silver_station: DataFrame) -> DataFrame:

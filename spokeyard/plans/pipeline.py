@@ -14,6 +14,7 @@ stored, or one ``(table_name, row_count)`` row per table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -37,6 +38,7 @@ class Warehouse:
         self.spark = spark
         self.feeds = Feeds(spark, feed_dir)
         self.store = TableStore(spark, root or new_work_root(spark), fmt)
+        self._pinned: dict[str, DataFrame] = {}
 
     # -- typed rows straight from the feeds (nothing stored)
     def typed(self, feed: str) -> DataFrame:
@@ -63,6 +65,8 @@ class Warehouse:
 
     def silver_source(self, name: str) -> DataFrame:
         """A silver table: stored if loaded, else typed from its feed."""
+        if name in self._pinned:
+            return self._pinned[name]
         stored = self.store.try_read(name)
         if stored is not None:
             return stored
@@ -113,9 +117,24 @@ class Warehouse:
 
     # -- G8
     def gold_build(self) -> dict[str, int]:
-        tables = self.build_dimensions()
-        tables["fact_trip"] = self.build_trip_fact()
-        tables["fact_payment"] = self.build_payment_fact()
+        """Store five dimensions, then both facts against them.
+
+        Typed trips and payments feed four of the seven tables, so they are
+        persisted for the duration of the build (recomputed from the scan if
+        an executor is lost) instead of being typed once per table.
+        """
+        self._pinned = {
+            name: self.silver_source(name).persist(StorageLevel.MEMORY_AND_DISK)
+            for name in ("silver_trip", "silver_payment")
+        }
+        try:
+            tables = self.build_dimensions()
+            tables["fact_trip"] = self.build_trip_fact()
+            tables["fact_payment"] = self.build_payment_fact()
+        finally:
+            for df in self._pinned.values():
+                df.unpersist()
+            self._pinned = {}
         return {name: tables[name].count() for name in schemas.GOLD}
 
     # -- L6
