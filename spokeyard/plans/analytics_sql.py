@@ -1,4 +1,4 @@
-"""Reference DuckDB SQL for the analytics jobs, over the raw feed tables."""
+"""The analytics jobs stated as DuckDB SQL over the raw feed tables, for tests."""
 
 from __future__ import annotations
 

@@ -9,10 +9,11 @@ on the map side, so a hot station or day costs one sketch, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeyard import functions as fn
+from spokeyard.session import ensure_checkpoint_dir
 
 HLL_LG_K = 12
 QUANTILE_ACCURACY = 10_000
@@ -53,14 +54,16 @@ def approx_duration_quantiles(trips: DataFrame) -> DataFrame:
 def heavy_start_stations(trips: DataFrame, share: float = 0.015) -> DataFrame:
     """Start stations carrying at least ``share`` of all rides with a start station.
 
-    Stations are a bounded reference list, so per-station counts are exact
-    and cheap (one partial aggregate per task, then one row per station);
-    the total comes from a window over those per-station rows.
+    Per-station counts are exact and cheap: one partial aggregate per task,
+    then one row per station, which is checkpointed.  The total is then
+    one number summed from those rows.
     """
+    ensure_checkpoint_dir(trips.sparkSession)
     counts = (
         trips.where(F.col("start_station_id").isNotNull())
         .groupBy(F.col("start_station_id").alias("station_id"))
         .agg(F.count(F.lit(1)).alias("trips"))
+        .checkpoint()
     )
-    total = F.sum("trips").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col("trips") >= F.col("_total") * share).drop("_total")
+    total = counts.agg(F.sum("trips")).first()[0] or 0
+    return counts.where(F.col("trips") >= F.lit(total * share))

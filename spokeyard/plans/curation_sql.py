@@ -1,4 +1,4 @@
-"""Reference DuckDB SQL for the curation jobs, over the raw feed tables."""
+"""The curation jobs stated as DuckDB SQL over the raw feed tables, for tests."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
-"""Reference DuckDB SQL for the silver tables, the gold model and the twelve
-reports, stated directly over the raw feed tables with the plain joins
-(including the trip-by-payment pairing the member-spend figures are
-defined by).  Tests compare the Spark jobs with these."""
+"""The silver tables, the gold model and the twelve reports stated as DuckDB
+SQL directly over the raw feed tables, with the plain joins (including the
+trip-by-payment pairing the member-spend figures are defined by).  Tests
+compare the Spark jobs with these."""
 
 from __future__ import annotations
 

@@ -87,3 +87,24 @@ def test_zipped_exports_match_python_zipfile(spark, small_dir):
             want.update(rows)
     assert got == want
     assert len(want) > 0
+
+
+@pytest.mark.parametrize("feed,schema", [
+    ("trips", schemas.BRONZE_TRIP),
+    ("riders", schemas.BRONZE_RIDER),
+    ("payments", schemas.BRONZE_PAYMENT),
+])
+def test_csv_files_read_like_landed_lines(spark, odd_dir, tmp_path, feed, schema):
+    from spokeyard.sources.csv_files import read_csv_feed
+    from spokeyard.sources.csv_text import landed_feed_rows
+
+    lines = spark.read.parquet(f"{odd_dir}/landing_lines.parquet").where(f"path LIKE 'landing/{feed}/%'").collect()
+    by_file: dict[str, list] = {}
+    for row in lines:
+        by_file.setdefault(row.path, []).append((row.line_no, row.value))
+    for i, (path, rows) in enumerate(sorted(by_file.items())):
+        text = "\n".join(v for _, v in sorted(rows)) + "\n"
+        (tmp_path / f"part-{i}.csv").write_text(text, encoding="utf-8")
+    got = sorted(tuple(r) for r in read_csv_feed(spark, str(tmp_path), schema).collect())
+    want = sorted(tuple(r)[2:] for r in landed_feed_rows(spark.read.parquet(f"{odd_dir}/landing_lines.parquet"), feed).collect())
+    assert got == want
