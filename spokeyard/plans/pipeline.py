@@ -173,7 +173,7 @@ def silver_views(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFra
     payment = silver.type_payments(feeds.payment)
     station = silver.type_stations(feeds.station)
     return (
-        reports.trip_view_from_silver(trip, rider),
+        reports.trip_view_from_silver(trip),
         reports.payment_view_from_silver(payment),
         rider,
         station,

@@ -6,8 +6,15 @@ payments by month, quarter, year and sign-up age) read a *payment view*.
 Both views can be derived from the stored gold tables
 (:func:`trip_view_from_gold`, :func:`payment_view_from_gold`) or straight
 from the typed silver rows (:func:`trip_view_from_silver`,
-:func:`payment_view_from_silver`); the two give the same rows, the second
-without building surrogate keys.
+:func:`payment_view_from_silver`), and the reports give the same results
+from either.
+
+The trip fact repeats a trip once per rider record of its rider id.  The
+gold view has that fact grain; the silver view stays at trip grain, and
+the reports apply the repetition as a weight per rider after summing trips
+per rider and key, so raw trips are never joined with rider records.  A
+rider with a large share of all trips thus becomes a handful of partial
+rows before any join or shuffle by rider.
 
 Every aggregate runs before any join that would multiply rows: station
 names are attached after averaging per station id, membership flags and
@@ -26,10 +33,9 @@ from spokeyard import functions as fn
 # ---------------------------------------------------------------- views
 
 
-def trip_view_from_silver(silver_trip: DataFrame, silver_rider: DataFrame) -> DataFrame:
-    """Trip rows at fact grain: one per trip and rider record of its rider id."""
-    births = silver_rider.select(F.col("rider_id").alias("_rider"), "birthday")
-    trips = silver_trip.select(
+def trip_view_from_silver(silver_trip: DataFrame) -> DataFrame:
+    """Trip rows at trip grain: one per trip feed row, not yet multiplied by rider records."""
+    return silver_trip.select(
         "trip_id",
         "rider_id",
         "start_station_id",
@@ -38,20 +44,14 @@ def trip_view_from_silver(silver_trip: DataFrame, silver_rider: DataFrame) -> Da
         fn.utc_hour("started_at").alias("start_hour"),
         fn.duration_minutes("started_at", "ended_at").alias("trip_duration"),
     )
-    return trips.join(births, F.col("rider_id") == F.col("_rider"), "left").select(
-        "trip_id",
-        "rider_id",
-        "start_station_id",
-        "end_station_id",
-        "start_date",
-        "start_hour",
-        fn.whole_years("birthday", "start_date").alias("rider_age"),
-        "trip_duration",
-    )
 
 
 def trip_view_from_gold(fact_trip: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """The same view from the stored facts, resolving the start date and time ids."""
+    """Trip rows at fact grain from the stored facts, resolving the start date and time ids.
+
+    Fact rows already repeat a trip once per rider record of its rider id
+    and carry the rider's age.
+    """
     dates = dim_date.select(F.col("date_id").alias("_d"), F.col("date").alias("start_date"))
     times = dim_time.select(
         F.col("time_id").alias("_t"), F.substring("time", 1, 2).try_cast("int").alias("start_hour")
@@ -77,66 +77,114 @@ def payment_view_from_gold(fact_payment: DataFrame, dim_date: DataFrame) -> Data
     )
 
 
+def _fact_grain(trips: DataFrame) -> bool:
+    """Fact-grain views carry the rider's age; trip-grain views do not."""
+    return "rider_age" in trips.columns
+
+
+def rider_multiplicity(riders: DataFrame) -> DataFrame:
+    """Per rider id, how many rider records carry it (a fact row per record)."""
+    return riders.where(F.col("rider_id").isNotNull()).groupBy(F.col("rider_id").alias("_k_rider")).agg(
+        F.count(F.lit(1)).alias("_k")
+    )
+
+
+def _with_weight(partials: DataFrame, trips: DataFrame, riders: DataFrame) -> DataFrame:
+    """Attach ``_w``: how many fact rows each trip of the partial row stands for.
+
+    At trip grain that is the rider's record count (1 without records); at
+    fact grain it is 1.  Partials are already aggregated per rider, so this
+    join meets one small row per rider and key, not every trip.
+    """
+    if _fact_grain(trips):
+        return partials.withColumn("_w", F.lit(1))
+    joined = partials.join(rider_multiplicity(riders), F.col("rider_id") == F.col("_k_rider"), "left")
+    return joined.withColumn("_w", F.coalesce(F.col("_k"), F.lit(1))).drop("_k_rider", "_k")
+
+
+def _partials(trips: DataFrame, *keys) -> DataFrame:
+    """Duration sum, timed count and row count per rider and key (combined map-side)."""
+    return trips.groupBy("rider_id", *keys).agg(
+        F.sum("trip_duration").alias("_sum"),
+        F.count("trip_duration").alias("_n"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+
+
+def _weighted_mean(weighted: DataFrame, key: str, value_name: str) -> DataFrame:
+    timed = F.sum(F.col("_n") * F.col("_w"))
+    return weighted.groupBy(key).agg(
+        F.when(timed > 0, F.sum(F.col("_sum") * F.col("_w")).cast("double") / timed).alias(value_name)
+    )
+
+
 # ---------------------------------------------------------------- durations
 
 
-def _mean_duration(trips: DataFrame, key: Column, key_name: str, value_name: str) -> DataFrame:
-    return trips.groupBy(key.alias(key_name)).agg(F.avg("trip_duration").alias(value_name))
+def _mean_duration_by(trips: DataFrame, riders: DataFrame, key: Column, key_name: str, value_name: str) -> DataFrame:
+    partials = _partials(trips, key.alias(key_name))
+    return _weighted_mean(_with_weight(partials, trips, riders), key_name, value_name)
 
 
-def weekday_durations(trips: DataFrame) -> DataFrame:
+def weekday_durations(trips: DataFrame, riders: DataFrame) -> DataFrame:
     """Mean duration per English weekday name of the start date."""
     dated = trips.where(F.col("start_date").isNotNull())
-    return _mean_duration(dated, fn.weekday_name("start_date"), "day_of_week", "avg_trip_duration")
+    return _mean_duration_by(dated, riders, fn.weekday_name("start_date"), "day_of_week", "avg_trip_duration")
 
 
-def hour_durations(trips: DataFrame) -> DataFrame:
+def hour_durations(trips: DataFrame, riders: DataFrame) -> DataFrame:
     """Mean duration per start hour 0-23."""
     timed = trips.where(F.col("start_hour").isNotNull())
-    return _mean_duration(timed, F.col("start_hour"), "hour_of_day", "average_trip_duration_minutes")
+    return _mean_duration_by(timed, riders, F.col("start_hour"), "hour_of_day", "average_trip_duration_minutes")
 
 
-def _station_durations(trips: DataFrame, stations: DataFrame, id_col: str, label: str) -> DataFrame:
-    per_id = trips.groupBy(F.col(id_col).alias("_sid")).agg(F.avg("trip_duration").alias("avg_trip_duration"))
+def _station_durations(trips: DataFrame, riders: DataFrame, stations: DataFrame, id_col: str, label: str) -> DataFrame:
+    per_id = _mean_duration_by(trips, riders, F.col(id_col), "_sid", "avg_trip_duration")
     names = stations.select(F.col("station_id").alias("_station"), "name")
     return per_id.join(names, F.col("_sid") == F.col("_station"), "left").select(
         F.col("name").alias(label), "avg_trip_duration"
     )
 
 
-def start_station_durations(trips: DataFrame, stations: DataFrame) -> DataFrame:
+def start_station_durations(trips: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean duration per start station id, labelled with each listing's name."""
-    return _station_durations(trips, stations, "start_station_id", "start_station")
+    return _station_durations(trips, riders, stations, "start_station_id", "start_station")
 
 
-def end_station_durations(trips: DataFrame, stations: DataFrame) -> DataFrame:
+def end_station_durations(trips: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean duration per end station id, labelled with each listing's name."""
-    return _station_durations(trips, stations, "end_station_id", "end_station")
+    return _station_durations(trips, riders, stations, "end_station_id", "end_station")
 
 
-def age_durations(trips: DataFrame) -> DataFrame:
-    """Mean duration per rider age at the ride (NULL age kept)."""
-    return _mean_duration(trips, F.col("rider_age"), "rider_age", "avg_trip_duration")
+def age_durations(trips: DataFrame, riders: DataFrame) -> DataFrame:
+    """Mean duration per rider age at the ride (NULL age kept).
+
+    At trip grain, trips are first summed per rider and start date; each
+    such row then meets the rider's records, each with its own birthday.
+    """
+    if _fact_grain(trips):
+        return trips.groupBy("rider_age").agg(F.avg("trip_duration").alias("avg_trip_duration"))
+    partials = _partials(trips, "start_date")
+    births = riders.select(F.col("rider_id").alias("_rider"), "birthday")
+    aged = partials.join(births, F.col("rider_id") == F.col("_rider"), "left").select(
+        fn.whole_years("birthday", "start_date").alias("rider_age"), "_sum", "_n", F.lit(1).alias("_w")
+    )
+    return _weighted_mean(aged, "rider_age", "avg_trip_duration")
 
 
 def membership_durations(trips: DataFrame, riders: DataFrame) -> DataFrame:
     """Mean duration per membership flag of every rider record of the trip's rider.
 
-    Each trip row meets every rider record with its rider id; a trip with
-    none counts once under a NULL flag.  Trip durations are summed per rider
-    first, then weighted by how many of that rider's records carry each flag.
+    Each fact row meets every rider record with its rider id; a trip with
+    none counts once under a NULL flag.  Durations are summed per rider
+    first, then weighted by how many of that rider's records carry each
+    flag (and, at trip grain, by the rider's fact rows per trip).
     """
-    per_rider = trips.groupBy(F.col("rider_id").alias("_rider")).agg(
-        F.sum("trip_duration").alias("_sum"), F.count("trip_duration").alias("_n")
-    )
-    flags = riders.groupBy(F.col("rider_id").alias("_flag_rider"), "is_member").agg(F.count(F.lit(1)).alias("_w"))
-    joined = per_rider.join(flags, F.col("_rider") == F.col("_flag_rider"), "left")
-    weight = F.coalesce(F.col("_w"), F.lit(1))
-    total = F.sum(F.col("_sum") * weight)
-    count = F.sum(F.col("_n") * weight)
-    return joined.groupBy("is_member").agg(
-        F.when(count > 0, total.cast("double") / count).alias("avg_trip_duration")
-    )
+    per_rider = _with_weight(_partials(trips), trips, riders)
+    flags = riders.groupBy(F.col("rider_id").alias("_flag_rider"), "is_member").agg(F.count(F.lit(1)).alias("_f"))
+    joined = per_rider.join(flags, F.col("rider_id") == F.col("_flag_rider"), "left")
+    weighted = joined.withColumn("_w", F.col("_w") * F.coalesce(F.col("_f"), F.lit(1)))
+    return _weighted_mean(weighted, "is_member", "avg_trip_duration")
 
 
 # ---------------------------------------------------------------- spend
@@ -198,10 +246,11 @@ def _lifetime_spend(payments: DataFrame) -> DataFrame:
 def member_day_spend(trips: DataFrame, riders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per member, month and year: mean of n x M x P over riding days, and the day count.
 
-    n is the member's trip rows on a day, M the member's member records and
+    n is the member's fact rows on a day, M the member's member records and
     P the member's lifetime payment total; a NULL start date is one day.
     """
-    days = trips.groupBy("rider_id", "start_date").agg(F.count(F.lit(1)).alias("_n"))
+    days = _with_weight(trips.groupBy("rider_id", "start_date").agg(F.count(F.lit(1)).alias("_trips")), trips, riders)
+    days = days.withColumn("_n", F.col("_trips") * F.col("_w"))
     members = _member_rows(riders)
     spend = _lifetime_spend(payments)
     joined = days.join(members, F.col("rider_id") == F.col("_member")).join(
@@ -217,13 +266,16 @@ def member_duration_spend(trips: DataFrame, riders: DataFrame, payments: DataFra
     """Per member, month, year and distinct c x M x P: that value and the sum of
     the distinct durations giving it.
 
-    c is the member's trip rows in the month with one duration.  Values
+    c is the member's fact rows in the month with one duration.  Values
     c x M x P are equal exactly when c is equal, unless P is zero or NULL,
     in which case the whole month is one value.
     """
     month = fn.month_name("start_date").alias("month")
     year = fn.year_text("start_date").alias("year")
-    per_duration = trips.groupBy("rider_id", month, year, "trip_duration").agg(F.count(F.lit(1)).alias("_c"))
+    per_duration = _with_weight(
+        trips.groupBy("rider_id", month, year, "trip_duration").agg(F.count(F.lit(1)).alias("_trips")), trips, riders
+    )
+    per_duration = per_duration.withColumn("_c", F.col("_trips") * F.col("_w"))
     members = _member_rows(riders)
     spend = _lifetime_spend(payments)
     joined = per_duration.join(members, F.col("rider_id") == F.col("_member")).join(
@@ -253,13 +305,14 @@ REPORT_NAMES = (
 
 
 def all_reports(trips: DataFrame, payments: DataFrame, riders: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
-    """The twelve reports from a trip view, payment view and the rider and station lists."""
+    """The twelve reports from a trip view (trip or fact grain), a payment view
+    and the rider and station lists."""
     return {
-        "duration_by_weekday": weekday_durations(trips),
-        "duration_by_hour": hour_durations(trips),
-        "duration_by_start_station": start_station_durations(trips, stations),
-        "duration_by_end_station": end_station_durations(trips, stations),
-        "duration_by_age": age_durations(trips),
+        "duration_by_weekday": weekday_durations(trips, riders),
+        "duration_by_hour": hour_durations(trips, riders),
+        "duration_by_start_station": start_station_durations(trips, riders, stations),
+        "duration_by_end_station": end_station_durations(trips, riders, stations),
+        "duration_by_age": age_durations(trips, riders),
         "duration_by_membership": membership_durations(trips, riders),
         "spend_by_month": monthly_spend(payments),
         "spend_by_quarter": quarterly_spend(payments),
