@@ -14,6 +14,7 @@ CASES = [
     (pipeline.gold_build, Q.GOLD_BUILD_SQL),
     (pipeline.full_refresh, Q.FULL_REFRESH_SQL),
     (pipeline.report_run, Q.REPORT_RUN_SQL),
+    (checks.check_schemas, Q.CHECK_SCHEMAS_SQL),
     (checks.check_row_counts, Q.CHECK_ROW_COUNTS_SQL),
     (checks.check_extremes, Q.CHECK_EXTREMES_SQL),
     (checks.check_control_total, Q.CHECK_CONTROL_TOTAL_SQL),
