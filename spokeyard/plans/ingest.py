@@ -41,6 +41,7 @@ def _landed(feed: str):
         return landed_feed_rows(Feeds(spark, feed_dir).landing_lines, feed)
 
     job.__doc__ = f"Landed {feed} CSV lines split by position into bronze text fields."
+    job.__name__ = f"ingest_csv_{feed}"
     return job
 
 

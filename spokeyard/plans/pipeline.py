@@ -203,6 +203,7 @@ def _silver(feed: str):
         return _warehouse(spark, feed_dir).silver_load(feed, from_bronze=False)
 
     job.__doc__ = f"Type {feed} into its silver table, keeping every row; return the stored rows."
+    job.__name__ = schemas.FEEDS[feed][1]
     return job
 
 
@@ -217,6 +218,7 @@ def _dimension(name: str):
         return _warehouse(spark, feed_dir).build_dimension(name)
 
     job.__doc__ = f"Build and store {name}; return the stored rows."
+    job.__name__ = name
     return job
 
 
