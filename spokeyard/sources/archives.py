@@ -38,7 +38,7 @@ def wanted_member(name: str) -> bool:
     """CSV members, leaving out macOS resource forks and their folder."""
     parts = name.split("/")
     base = parts[-1]
-    return name.lower().endswith(".csv") and "__MACOSX" not in parts[:-1] and not base.startswith("._")
+    return name.endswith(".csv") and "__MACOSX" not in parts[:-1] and not base.startswith("._")
 
 
 def _read_archive(content: bytes) -> list[tuple[str, str]]:

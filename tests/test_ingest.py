@@ -108,3 +108,11 @@ def test_csv_files_read_like_landed_lines(spark, odd_dir, tmp_path, feed, schema
     got = sorted(tuple(r) for r in read_csv_feed(spark, str(tmp_path), schema).collect())
     want = sorted(tuple(r)[2:] for r in landed_feed_rows(spark.read.parquet(f"{odd_dir}/landing_lines.parquet"), feed).collect())
     assert got == want
+
+
+def test_archive_member_selection():
+    cases = {
+        "trips.csv": True, "export/trips.csv": True, "__MACOSX/trips.csv": False,
+        "export/__MACOSX/trips.csv": False, "export/._trips.csv": False, "export/meta.json": False,
+    }
+    assert {name: archives.wanted_member(name) for name in cases} == cases
