@@ -55,6 +55,19 @@ class TableStore:
             raise RefreshStopped(f"stopped after {self.writes} writes")
         return self.read(name)
 
+    def replace_partitions(self, df: DataFrame, name: str, column: str) -> None:
+        """Replace only the partitions of ``name`` (split by ``column``) that ``df`` has rows for."""
+        (
+            df.write.format(self.fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .save(self.path(name))
+        )
+        self.writes += 1
+        if self.stop_after is not None and self.writes >= self.stop_after:
+            raise RefreshStopped(f"stopped after {self.writes} writes")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(name))
 

@@ -122,3 +122,23 @@ def test_schema_check_flags_a_changed_table(spark):
     changed = spark.createDataFrame([], "time_id bigint, time string")
     assert checks.schema_checks(spark, {"dim_time": same}, declared).first().passed
     assert not checks.schema_checks(spark, {"dim_time": changed}, declared).first().passed
+
+
+def test_incremental_merge_rewrites_only_touched_buckets(spark, odd_dir):
+    import os
+
+    trips = Feeds(spark, odd_dir).trip
+    store = TableStore(spark, new_work_root(spark, "incremental-buckets"))
+    load = IncrementalTripLoad(store)
+    days = load.pending(trips).count()
+    load.run(trips, max_batches=days - 1)
+    folder = store.path(load.table).removeprefix("file:")
+
+    def listing():
+        return {b: sorted(os.listdir(os.path.join(folder, b))) for b in os.listdir(folder) if b.startswith("_bucket=")}
+
+    before = listing()
+    load.run(trips)
+    after = listing()
+    unchanged = [b for b in before if after.get(b) == before[b]]
+    assert 0 < len(unchanged) < len(after)
