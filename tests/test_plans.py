@@ -46,3 +46,18 @@ def test_scan_reads_only_needed_columns(spark, small_dir, job):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert any("started_at" in line for line in schemas)
     assert not any("source_file" in line for line in schemas)
+
+
+def test_trip_fact_joins_stored_dimensions_without_shuffling_trips(spark, small_dir):
+    from spokeyard.plans import gold
+    from spokeyard.plans.pipeline import Warehouse
+
+    wh = Warehouse(spark, small_dir)
+    wh.build_dimensions()
+    fact = gold.make_trip_fact(
+        wh.silver_source("silver_trip"), wh.silver_source("silver_rider"),
+        wh.store.read("dim_bike"), wh.store.read("dim_date"), wh.store.read("dim_time"),
+    )
+    plan = _plan(fact)
+    assert plan.count("BroadcastHashJoin") >= 6
+    assert "SortMergeJoin" not in plan
