@@ -70,20 +70,20 @@ def trip_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store passing trips typed and failing trips with reasons; return the failing rows."""
     feeds = _feeds(spark, feed_dir)
     annotated = curation.annotate_trips(feeds.trip, feeds.station, feeds.rider)
-    return curation.split_valid(annotated, silver.type_trips, _store(spark, "validated"), "trip_valid", "trip_quarantine")
+    return curation.split_valid(annotated, _store(spark, "validated"), "trip_valid", "trip_quarantine")
 
 
 def payment_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store passing payments typed and failing payments with reasons; return the failing rows."""
     feeds = _feeds(spark, feed_dir)
     annotated = curation.annotate_payments(feeds.payment, feeds.rider)
-    return curation.split_valid(annotated, silver.type_payments, _store(spark, "validated"), "payment_valid", "payment_quarantine")
+    return curation.split_valid(annotated, _store(spark, "validated"), "payment_valid", "payment_quarantine")
 
 
 def rider_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store passing riders typed and failing riders with reasons; return the failing rows."""
     annotated = curation.annotate_riders(_feeds(spark, feed_dir).rider)
-    return curation.split_valid(annotated, silver.type_riders, _store(spark, "validated"), "rider_valid", "rider_quarantine")
+    return curation.split_valid(annotated, _store(spark, "validated"), "rider_valid", "rider_quarantine")
 
 
 def duplicate_trip_report(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -130,7 +130,8 @@ def _known(keys: DataFrame, key_expr: Column, flag: str) -> DataFrame:
 
 
 def annotate_trips(trip_feed: DataFrame, station_feed: DataFrame, rider_feed: DataFrame) -> DataFrame:
-    """Trip feed rows with the sorted list of rules each fails."""
+    """Trip feed rows with the sorted list of rules each fails, and the row typed
+    as in silver (``typed``), parsed once for both."""
     stations = _known(station_feed, F.col("station_id"), "_st")
     riders = _known(rider_feed, fn.parse_int_id("rider_id"), "_rd")
     start = stations.select(F.col("__st_key").alias("_s_key"), F.col("_st").alias("_s_ok"))
@@ -155,43 +156,78 @@ def annotate_trips(trip_feed: DataFrame, station_feed: DataFrame, rider_feed: Da
         "unknown_end_station": F.col("end_station_id").isNotNull() & F.col("_e_ok").isNull(),
         "unknown_rider": F.col("_rd").isNull(),
     }
-    return t.select(*schemas.feed_columns("trip_feed"), "source_file", "landed_at", _reasons(rules).alias("reasons"))
+    typed = F.struct(
+        "trip_id", "rideable_type", F.col("_start").alias("started_at"), F.col("_end").alias("ended_at"),
+        "start_station_id", "end_station_id", F.col("_rider").alias("rider_id"),
+    )
+    return t.select(
+        *schemas.feed_columns("trip_feed"), "source_file", "landed_at",
+        _reasons(rules).alias("reasons"), typed.alias("typed"),
+    )
 
 
 def annotate_payments(payment_feed: DataFrame, rider_feed: DataFrame) -> DataFrame:
-    """Payment feed rows with the sorted list of rules each fails."""
+    """Payment feed rows with the sorted list of rules each fails, and the row typed."""
     riders = _known(rider_feed, fn.parse_int_id("rider_id"), "_rd")
-    p = payment_feed.select(*schemas.feed_columns("payment_feed"), "source_file", "landed_at",
-                            fn.parse_int_id("rider_id").alias("_rider"))
+    p = payment_feed.select(
+        *schemas.feed_columns("payment_feed"), "source_file", "landed_at",
+        fn.parse_int_id("payment_id").alias("_pid"),
+        fn.parse_iso_date("date").alias("_date"),
+        fn.parse_amount("amount").alias("_amount"),
+        fn.parse_int_id("rider_id").alias("_rider"),
+    )
     p = p.join(riders, F.col("_rider") == F.col("__rd_key"), "left")
     rules = {
-        "bad_payment_id": fn.parse_int_id("payment_id").isNull(),
-        "bad_date": fn.parse_iso_date("date").isNull(),
-        "bad_amount": fn.parse_amount("amount").isNull(),
+        "bad_payment_id": F.col("_pid").isNull(),
+        "bad_date": F.col("_date").isNull(),
+        "bad_amount": F.col("_amount").isNull(),
         "unknown_rider": F.col("_rd").isNull(),
     }
-    return p.select(*schemas.feed_columns("payment_feed"), "source_file", "landed_at", _reasons(rules).alias("reasons"))
+    typed = F.struct(
+        F.col("_pid").alias("payment_id"), F.col("_date").alias("date"),
+        F.col("_amount").alias("amount"), F.col("_rider").alias("rider_id"),
+    )
+    return p.select(
+        *schemas.feed_columns("payment_feed"), "source_file", "landed_at",
+        _reasons(rules).alias("reasons"), typed.alias("typed"),
+    )
 
 
 def annotate_riders(rider_feed: DataFrame) -> DataFrame:
-    """Rider feed rows with the sorted list of rules each fails."""
+    """Rider feed rows with the sorted list of rules each fails, and the row typed."""
+    r = rider_feed.select(
+        *schemas.feed_columns("rider_feed"), "source_file", "landed_at",
+        fn.parse_int_id("rider_id").alias("_rid"),
+        fn.parse_iso_date("birthday").alias("_birthday"),
+        fn.parse_iso_date("account_start").alias("_start"),
+        fn.parse_iso_date("account_end").alias("_end"),
+        fn.parse_flag("is_member").alias("_member"),
+    )
     rules = {
-        "bad_rider_id": fn.parse_int_id("rider_id").isNull(),
-        "bad_birthday": fn.parse_iso_date("birthday").isNull(),
-        "bad_account_start": fn.parse_iso_date("account_start").isNull(),
-        "bad_account_end": F.col("account_end").isNotNull() & fn.parse_iso_date("account_end").isNull(),
-        "bad_is_member": fn.parse_flag("is_member").isNull(),
+        "bad_rider_id": F.col("_rid").isNull(),
+        "bad_birthday": F.col("_birthday").isNull(),
+        "bad_account_start": F.col("_start").isNull(),
+        "bad_account_end": F.col("account_end").isNotNull() & F.col("_end").isNull(),
+        "bad_is_member": F.col("_member").isNull(),
     }
-    return rider_feed.select(*schemas.feed_columns("rider_feed"), "source_file", "landed_at", _reasons(rules).alias("reasons"))
+    typed = F.struct(
+        F.col("_rid").alias("rider_id"), "first", "last", "address", F.col("_birthday").alias("birthday"),
+        F.col("_start").alias("account_start"), F.col("_end").alias("account_end"),
+        F.col("_member").alias("is_member"),
+    )
+    return r.select(
+        *schemas.feed_columns("rider_feed"), "source_file", "landed_at",
+        _reasons(rules).alias("reasons"), typed.alias("typed"),
+    )
 
 
-def split_valid(annotated: DataFrame, typer, store, typed_name: str, quarantine_name: str) -> DataFrame:
+def split_valid(annotated: DataFrame, store, typed_name: str, quarantine_name: str) -> DataFrame:
     """Write passing rows, typed, and failing rows with reasons; return the failing rows."""
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        passing = typer(annotated.where(F.size("reasons") == 0).drop("reasons"))
+        passing = annotated.where(F.size("reasons") == 0).select("typed.*")
         store.write(passing, typed_name, declared=passing.schema)
-        failing = annotated.where(F.size("reasons") > 0)
+        failing = annotated.where(F.size("reasons") > 0).drop("typed")
         return store.write(failing, quarantine_name, declared=failing.schema)
     finally:
         annotated.unpersist()

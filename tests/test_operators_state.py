@@ -142,3 +142,15 @@ def test_incremental_merge_rewrites_only_touched_buckets(spark, odd_dir):
     after = listing()
     unchanged = [b for b in before if after.get(b) == before[b]]
     assert 0 < len(unchanged) < len(after)
+
+
+def test_quarantine_passing_rows_equal_their_silver_typing(spark, odd_dir):
+    from spokeyard.plans import silver
+
+    feeds = Feeds(spark, odd_dir)
+    annotated = curation.annotate_trips(feeds.trip, feeds.station, feeds.rider)
+    passing = annotated.where(F.size("reasons") == 0)
+    typed = passing.select("typed.*")
+    again = silver.type_trips(passing.drop("typed", "reasons"))
+    assert typed.schema == again.schema
+    assert_same_rows([tuple(r) for r in typed.collect()], [tuple(r) for r in again.collect()])
