@@ -15,7 +15,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from spokeyard import schemas
 from spokeyard.plans.pipeline import Warehouse, silver_views
 from spokeyard.plans import reports
-from spokeyard.session import configure
+from spokeyard.session import configure, new_work_root
+from spokeyard.sources.storage import TableStore
 
 # Row-count thresholds: report, comparison, expected rows.
 ROW_COUNT_RULES = [
@@ -112,8 +113,15 @@ def schema_checks(spark: SparkSession, stored: dict[str, DataFrame], declared: d
 
 
 def _feed_reports(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
+    """The reports from the feeds, with the typed trip and payment views stored
+    once (columnar, in a new work folder) so the several reports a suite
+    checks do not each re-scan and re-parse the feeds."""
     configure(spark)
-    return reports.all_reports(*silver_views(spark, feed_dir))
+    trips, payments, riders, stations = silver_views(spark, feed_dir)
+    store = TableStore(spark, new_work_root(spark, "checks"))
+    trips = store.write(trips, "trip_view", declared=trips.schema)
+    payments = store.write(payments, "payment_view", declared=payments.schema)
+    return reports.all_reports(trips, payments, riders, stations)
 
 
 def check_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
