@@ -28,6 +28,8 @@ from spokeyard.llm.texts import BYTE_VALUES, IS_SPACE, Digests, pieces, word_bou
 
 SAMPLE_DOCUMENTS = 2_000
 MIN_CONTENT = 0.5
+# Share of the good documents in the training objective.
+GOOD_WEIGHT = 0.8
 # Lines of one training sequence; longer documents are cut into several.
 SEQUENCE_LINES = 40
 
@@ -126,8 +128,8 @@ class LineField:
         for k, i in enumerate(by):
             x[: lengths[k], k] = sequences[i]
         live = [int(np.searchsorted(-lengths, -t, "left")) for t in range(lengths[0])]
-        # Both kinds of document weigh the same in total.
-        share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) / lengths
+        # Losing a good document costs more than keeping a bad one.
+        share = np.where(y == 1, GOOD_WEIGHT / max(y.sum(), 1), (1 - GOOD_WEIGHT) / max((1 - y).sum(), 1)) / lengths
         parameters = np.zeros((N_FEATURES + 2, 2))
         first, second = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, steps + 1):
