@@ -29,13 +29,13 @@ from spokeyard.llm.texts import BYTE_VALUES, IS_SPACE, Digests, pieces, word_bou
 SAMPLE_DOCUMENTS = 2_000
 MIN_CONTENT = 0.5
 # Share of the good documents in the training objective.
-GOOD_WEIGHT = 0.8
+GOOD_WEIGHT = 0.7
 # Lines of one training sequence; longer documents are cut into several.
 SEQUENCE_LINES = 40
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CLASSES = [_SYMBOL, np.isin(np.arange(256), list(b"!?")), np.isin(np.arange(256), range(65, 91)), np.isin(np.arange(256), range(48, 58))]
-N_FEATURES = len(_CLASSES) + 5
+N_FEATURES = len(_CLASSES) + 6
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -92,7 +92,7 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray
         + [_sum_between(table[data], line_bounds) / size for table in _CLASSES]
         + [
             _sum_between(echo, np.searchsorted(starts, line_bounds)) / np.maximum(line_words, 1), duplicate.astype(float),
-            np.log1p(chars) / 8, np.minimum(chars / np.maximum(line_words, 1), 30) / 10,
+            np.minimum(_sum_between(_SYMBOL[data], line_bounds) / np.maximum(line_words, 1), 1), np.log1p(chars) / 8, np.minimum(chars / np.maximum(line_words, 1), 30) / 10,
         ],
         axis=1,
     )

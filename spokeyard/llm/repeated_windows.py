@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from spokeyard.llm.texts import Digests, mix, pieces, sampled_runs, store, word_bounds, word_digests
 
 # Runs gathered by a task before equal ones are combined and sent on.
-COMBINE_ROWS = 1_000_000
+COMBINE_ROWS = 250_000
 
 _RUNS = "half long, run long, doc_id long, start int, n int, repeated boolean"
 _NAMES = ["half", "run", "doc_id", "start", "n", "repeated"]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from spokeyard.llm.texts import BYTE_VALUES, Digests, mix, pieces, sampled_runs, store
 
-COMBINE_ROWS = 1_000_000
+COMBINE_ROWS = 250_000
 SHARD_BYTES = 4 << 20
 
 _RUNS = "sample long, run long, doc_id long, start int, n int, copies int"

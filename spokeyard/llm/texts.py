@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from spokeyard.session import new_work_root
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers = {_FACTOR: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
