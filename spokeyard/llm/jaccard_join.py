@@ -11,12 +11,14 @@ group is sent, only for as many groups as that argument needs, fullest
 groups first.  A passage shared by unrelated texts fills few whole groups.
 
 *Search.*  Documents sharing a group are first compared with the smallest
-``doc_id`` among them, then, where that left more than one component, with
-every document of the other components.  Each comparison is a T-occurrence
-search: the query's shingles name inverted lists over a block of documents;
-short lists are merged with a heap, and documents still able to reach the
-required overlap are probed in the long lists by binary search (DivideSkip).
-No pairs are formed inside a component that is known already.
+``doc_id`` among them.  Where that left more than one component, the
+documents are looked at by their rarest shingles: a linked pair shares one of
+the few that neither can do without, and a text with many shingles of its own
+is out at once.  What is left is compared block by block.  Each comparison is
+a T-occurrence search: the query's shingles name inverted lists
+over a block of documents; short lists are merged with a heap, and documents
+still able to reach the required overlap are probed in the long lists by
+binary search (DivideSkip).
 
 A text with fewer words than a shingle is one shingle; without words the set
 is empty and links with nothing.  ``doc_id`` should be unique; rows repeated
@@ -34,12 +36,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeyard.llm.texts import LOWER, Digests, mix, pieces, store, word_digests
+from spokeyard.llm.texts import LOWER, Digests, mix, pieces, store, text_bytes, word_digests
 from spokeyard.operators.components import components
 
 # Sets below this size send single shingles; larger ones groups of a few.
 SMALL_SET = 64
-# Documents compared with one query at a time.
+# Documents of one block.
 BLOCK_DOCUMENTS = 512
 
 
@@ -60,15 +62,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[n
 
 
 def _level(size: np.ndarray) -> np.ndarray:
-    """Level of a set: -1 sends single shingles, level k deals them into 26 * 4**k groups, at least 0.4 of its size."""
-    return np.where(size < SMALL_SET, -1, np.ceil(np.log(np.maximum(0.4 * size / 26, 1)) / np.log(4)).astype(np.int64))
+    """Level of a set: -1 sends single shingles, level k deals them into 26 * 2**k groups, at least 0.4 of its size."""
+    return np.where(size < SMALL_SET, -1, np.ceil(np.log2(np.maximum(0.4 * size / 26, 1))).astype(np.int64))
 
 
 def group_digests(sets: np.ndarray, first: np.ndarray, level: np.ndarray, most_different: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the digests of its fullest groups, one more than the differences allowed; with their rows."""
     size = np.diff(first)
     row = np.repeat(np.arange(len(size)), size)
-    groups = np.where(level < 0, 1 << 32, 26 * 4 ** np.maximum(level, 0)).astype(np.uint64)
+    groups = np.where(level < 0, 1 << 32, 26 * 2 ** np.maximum(level, 0)).astype(np.uint64)
     group = ((sets >> np.uint64(32)) * groups[row]) >> np.uint64(32)
     new = np.ones(len(sets), bool)
     new[1:] = (group[1:] != group[:-1]) | (row[1:] != row[:-1])
@@ -122,62 +124,71 @@ def _sketch(shingle: int, percent: int):
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, doc_id, size) of keys that two documents or more have, each with the smallest doc_id of its key."""
+def _columns(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """All rows of a partition, column by column; none if it is empty."""
     table = [x for x in batches if x.num_rows]
-    if not table:
-        return
-    key, doc_id, size = (np.concatenate([x.column(i).to_numpy(zero_copy_only=False) for x in table]) for i in range(3))
-    order = np.lexsort((doc_id, key))
-    key, doc_id, size = key[order], doc_id[order], size[order]
-    new = np.append(True, key[1:] != key[:-1])
-    once = new | np.append(True, doc_id[1:] != doc_id[:-1])
-    key, doc_id, size, new = key[once], doc_id[once], size[once], new[once]
-    start = np.flatnonzero(new)
-    n = np.diff(np.append(start, len(key)))
-    keep = np.repeat(n > 1, n)
-    yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, doc_id, size, np.repeat(doc_id[start], n))], ["key", "doc_id", "size", "query"])
+    return [np.concatenate([x.column(i).to_numpy(zero_copy_only=False) for x in table]) for i in range(table[0].num_columns)] if table else []
 
 
-def t_occurrence(query: np.ndarray, tokens: np.ndarray, owner: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """Which documents of a block occur in at least ``needed`` of the query's inverted lists.
-
-    ``tokens`` are the documents' set members and ``owner`` their documents,
-    ascending.  DivideSkip: with T the least overlap needed, documents that
-    occur in none of the shortest lists, all but T - 1, cannot reach it.
-    """
-    found = np.zeros(len(needed), bool)
-    if not len(query) or not len(tokens):
-        return found
-    at = np.minimum(np.searchsorted(query, tokens), len(query) - 1)
-    hit = query[at] == tokens
-    at, owner = at[hit], owner[hit]
-    order = np.argsort(at, kind="stable")
-    bounds = np.searchsorted(at[order], np.arange(len(query) + 1)).tolist()
-    members = owner[order].tolist()
-    lists = sorted((members[a:b] for a, b in zip(bounds, bounds[1:])), key=len)
-    split = max(len(lists) - max(int(needed.min()) - 1, 0), 0)
-    short, long = lists[:split], lists[split:][::-1]
-    document, count = -1, 0
-
-    def probe() -> None:
-        overlap, left = count, len(long)
-        for entries in long:
-            if overlap >= needed[document] or overlap + left < needed[document]:
-                break
-            i = bisect_left(entries, document)
-            overlap += i < len(entries) and entries[i] == document
-            left -= 1
-        found[document] = overlap >= needed[document]
-
-    for entry in heapq.merge(*(x for x in short if x)):
-        if entry != document and document >= 0:
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, doc_id) of keys that two documents or more have, each with the smallest doc_id of its key."""
+    if columns := _columns(batches):
+        order = np.lexsort((columns[1], columns[0]))
+        key, doc_id = (x[order] for x in columns)
+        once = np.append(True, (np.diff(key) != 0) | (np.diff(doc_id) != 0))
+        key, doc_id = key[once], doc_id[once]
+        start = np.flatnonzero(np.append(True, np.diff(key) != 0))
+        n = np.diff(np.append(start, len(key)))
+        keep = np.repeat(n > 1, n)
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, doc_id, np.repeat(doc_id[start], n))], ["key", "doc_id", "query"])
+
+
+class InvertedLists:
+    """For each shingle of a block of documents, the documents that have it, ascending."""
+
+    def __init__(self, tokens: np.ndarray, owner: np.ndarray):
+        order = np.argsort(tokens, kind="stable")
+        ordered = tokens[order]
+        start = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+        self.tokens, self.bounds, self.members = ordered[start], np.append(start, len(ordered)), owner[order]
+
+    def search(self, query: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """Which documents occur in at least ``needed`` (one number per document) of the query's lists.
+
+        DivideSkip: with T the least overlap needed, documents that occur in
+        none of the shortest lists, all but T - 1, cannot reach it.
+        """
+        found = np.zeros(len(needed), bool)
+        if not len(query) or not len(self.tokens):
+            return found
+        at = np.minimum(np.searchsorted(self.tokens, query), len(self.tokens) - 1)
+        at = at[self.tokens[at] == query]
+        size = self.bounds[at + 1] - self.bounds[at]
+        at = at[np.argsort(size, kind="stable")]
+        # Lists of the query's other shingles are empty and count as the shortest.
+        short = max(len(at) - max(int(needed.min()) - 1, 0), 0)
+        lists = [self.members[a:b].tolist() for a, b in zip(self.bounds[at].tolist(), self.bounds[at + 1].tolist())] if short else []
+        long = lists[short:][::-1]
+        document, count = -1, 0
+
+        def probe() -> None:
+            overlap, left = count, len(long)
+            for entries in long:
+                if overlap >= needed[document] or overlap + left < needed[document]:
+                    break
+                i = bisect_left(entries, document)
+                overlap += i < len(entries) and entries[i] == document
+                left -= 1
+            found[document] = overlap >= needed[document]
+
+        for entry in heapq.merge(*lists[:short]):
+            if entry != document and document >= 0:
+                probe()
+                count = 0
+            document, count = entry, count + 1
+        if document >= 0:
             probe()
-            count = 0
-        document, count = entry, count + 1
-    if document >= 0:
-        probe()
-    return found
+        return found
 
 
 def _search(shingle: int, percent: int):
@@ -201,7 +212,7 @@ def _search(shingle: int, percent: int):
                         continue
                     size = np.diff(first[i : j + 1])
                     needed = -(-percent * (size + len(query)) // (100 + percent))
-                    found = t_occurrence(query, sets[first[i] : first[j]], np.repeat(np.arange(j - i), size), needed)
+                    found = InvertedLists(sets[first[i] : first[j]], np.repeat(np.arange(j - i), size)).search(query, needed)
                     hits.append(i + np.flatnonzero(found & (d[i:j] != current)))
                 if hits:
                     at = np.concatenate(hits)
@@ -222,31 +233,124 @@ def _links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> Da
     return rows.select("query", "doc_id", "text").mapInArrow(_search(shingle, percent), "src long, dst long").distinct()
 
 
-def _across(percent: int):
-    """Pairs of one key whose documents lie in different components and whose sizes allow a link."""
+def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of keys that join more than one component."""
+    if columns := _columns(batches):
+        key, doc_id, label = columns
+        order = np.argsort(key, kind="stable")
+        start = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+        several = np.minimum.reduceat(label[order], start) != np.maximum.reduceat(label[order], start)
+        found, at = np.unique(doc_id[order][np.repeat(several, np.diff(np.append(start, len(key))))], return_index=True)
+        labels = label[order][np.repeat(several, np.diff(np.append(start, len(key))))][at]
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(labels)], ["doc_id", "label"])
+
+
+def _tokens(shingle: int):
+    """One row per shingle of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [x for x in batches if x.num_rows]
-        if not table:
-            return
-        key, doc_id, size, label = (np.concatenate([x.column(i).to_numpy(zero_copy_only=False) for x in table]) for i in range(4))
-        order = np.lexsort((size, key))
-        key, doc_id, size, label = key[order], doc_id[order], size[order], label[order]
-        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        for i, j in zip(start, np.append(start[1:], len(key))):
-            if (label[i:j] == label[i]).all():
-                continue
-            for k in range(i, j):
-                # Sorted by size, partners that are no smaller form one stretch.
-                end = i + np.searchsorted(size[i:j], size[k] * 100 // percent, "right")
-                other = k + 1 + np.flatnonzero(label[k + 1 : end] != label[k])
-                if len(other):
-                    low, high = np.minimum(doc_id[k], doc_id[other]), np.maximum(doc_id[k], doc_id[other])
-                    yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["query", "doc_id"])
+        for batch in batches:
+            ids, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+            for rows, data, offsets in pieces(batch.column(1)):
+                sets, first = shingle_sets(data, offsets, shingle)
+                size = np.diff(first)
+                columns = [sets.view(np.int64), *(np.repeat(x, size) for x in (ids[rows], size, labels[rows]))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "doc_id", "size", "label"])
 
     return run
 
 
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose key another document has too, with the number of its documents."""
+    if columns := _columns(batches):
+        order = np.lexsort((columns[1], columns[0]))
+        key, doc_id, size, label = (x[order] for x in columns)
+        once = np.append(True, (np.diff(key) != 0) | (np.diff(doc_id) != 0))
+        key, doc_id, size, label = (x[once] for x in (key, doc_id, size, label))
+        start = np.flatnonzero(np.append(True, np.diff(key) != 0))
+        n = np.diff(np.append(start, len(key)))
+        n = np.repeat(n, n)
+        yield pa.RecordBatch.from_arrays([pa.array(x[n > 1]) for x in (key, doc_id, size, label, n)], ["key", "doc_id", "size", "label", "documents"])
+
+
+def _rarest(percent: int):
+    """Of each document, the shared shingles among its rarest, of which a linked document has one at least."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if columns := _columns(batches):
+            order = np.lexsort((columns[0], columns[4], columns[1]))
+            key, doc_id, size, label, _ = (x[order] for x in columns)
+            start = np.searchsorted(doc_id, doc_id)
+            shared = np.searchsorted(doc_id, doc_id, "right") - start
+            # Shingles that no other document has come first in the order of rarity.
+            place = size - shared + np.arange(len(key)) - start
+            kept = place <= size - -(-percent * size // 100)
+            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (key, doc_id, size, label)], ["key", "doc_id", "size", "label"])
+
+    return run
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie the documents of each key that joins several components to the smallest of them."""
+    if columns := _columns(batches):
+        order = np.lexsort((columns[1], columns[0]))
+        key, doc_id, _, label = (x[order] for x in columns)
+        start = np.flatnonzero(np.append(True, np.diff(key) != 0))
+        n = np.diff(np.append(start, len(key)))
+        several = np.repeat(np.minimum.reduceat(label, start) != np.maximum.reduceat(label, start), n)
+        ties = np.unique(np.stack([np.repeat(doc_id[start], n), doc_id, label])[:, several], axis=1)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, ties)), ["src", "dst", "label"])
+
+
+def _search_blocks(shingle: int, percent: int):
+    """Rows sorted by (cluster, low, high): compare the documents of block ``low`` with those of block ``high``."""
+
+    def search(rows: list[tuple]) -> pa.RecordBatch:
+        doc_id, label, block = (np.array(x) for x in list(zip(*rows))[:3])
+        text = pa.array([x[3] for x in rows])
+        data, offsets = text_bytes(text)
+        sets, first = shingle_sets(data, offsets, shingle)
+        size, high = np.diff(first), block == block.max()
+        owner = np.repeat(np.arange(len(size)), size)
+        index = InvertedLists(sets[high[owner]], owner[high[owner]])
+        links = []
+        for i in np.flatnonzero(block == block.min()):
+            # Documents outside the block, or linked already, need more than they can have.
+            wanted = high & (label != label[i]) & (size * percent <= size[i] * 100) & (size[i] * percent <= size * 100)
+            if wanted.any():
+                needed = np.where(wanted, -(-percent * (size + size[i]) // (100 + percent)), 1 << 40)
+                found = np.flatnonzero(index.search(sets[first[i] : first[i + 1]], needed))
+                links.append(np.stack([np.full(len(found), doc_id[i]), doc_id[found]]))
+        return pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(links, 1) if links else np.zeros((2, 0), np.int64))), ["src", "dst"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows = None, []
+        for batch in batches:
+            for *key, doc_id, label, block, text in zip(*(x.to_pylist() for x in batch.columns)):
+                if key != current and rows:
+                    yield search(rows)
+                    rows = []
+                current = key
+                rows.append((doc_id, label, block, text))
+        if rows:
+            yield search(rows)
+
+    return run
+
+
+def _links_across(texts: DataFrame, ties: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between documents that ``ties`` (src, dst, label of dst) connect but whose components differ so far."""
+    clusters = components(ties).toDF("doc_id", "cluster").join(ties.select(F.col("dst").alias("doc_id"), "label").distinct(), "doc_id")
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    placed = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # Every two blocks of a cluster meet in one task, which holds no more than their documents.
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("doc_id", "label", "block", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rows = texts.join(met, "doc_id").repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
+    rows = rows.select("cluster", "low", "high", "doc_id", "label", "block", "text")
+    return rows.mapInArrow(_search_blocks(shingle, percent), "src long, dst long").distinct()
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id reachable over links."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
@@ -254,18 +358,21 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     same_set = ["n_shingles", "high", "low"]
     equal = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("lead"))
 
-    keys = sketches.select(F.explode("keys").alias("key"), "doc_id", F.col("n_shingles").alias("size")).repartition("key")
-    shared = store(keys.mapInArrow(_shared, "key long, doc_id long, size long, query long"), "shared")
-    near = shared.where("doc_id != query").select("query", "doc_id").distinct()
+    keys = sketches.select(F.explode("keys").alias("key"), "doc_id").repartition("key")
+    shared = store(keys.mapInArrow(_shared, "key long, doc_id long, query long"), "shared")
+    near = store(shared.where("doc_id != query").select("query", "doc_id").distinct(), "near")
     links = store(_links(texts, near, shingle, percent), "links")
 
     members = sketches.where("n_shingles > 0").join(equal, same_set).select("doc_id", "lead")
     copies = members.where("doc_id != lead").select(F.col("lead").alias("src"), F.col("doc_id").alias("dst"))
     known = components(links.unionByName(copies))
-    labelled = shared.join(known, shared.doc_id == known.id, "left").select("key", "doc_id", "size", F.coalesce("label", "doc_id").alias("label"))
-    open_keys = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("key")
-    across = labelled.join(open_keys, "key").repartition("key").mapInArrow(_across(percent), "query long, doc_id long").distinct()
-    rest = store(_links(texts, across.join(near, ["query", "doc_id"], "left_anti"), shingle, percent), "links")
+    labelled = shared.join(known, shared.doc_id == known.id, "left").select("key", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    still_open = labelled.repartition("key").mapInArrow(_open, "doc_id long, label long").distinct()
+    tokens = texts.join(still_open, "doc_id").select("doc_id", "text", "label").mapInArrow(_tokens(shingle), "key long, doc_id long, size long, label long")
+    frequent = tokens.repartition("key").mapInArrow(_frequent, "key long, doc_id long, size long, label long, documents long")
+    rarest = frequent.repartition("doc_id").mapInArrow(_rarest(percent), "key long, doc_id long, size long, label long")
+    ties = store(rarest.repartition("key").mapInArrow(_stars, "src long, dst long, label long").distinct(), "ties")
+    rest = store(_links_across(texts, ties, shingle, percent), "links")
     # Two components joined by a late link become one.
     label_of = known.select("id", "label")
     late = (

@@ -3,7 +3,8 @@ import re
 
 import numpy as np
 
-from spokeyard.llm.jaccard_join import near_duplicates, t_occurrence
+from spokeyard.llm import jaccard_join
+from spokeyard.llm.jaccard_join import InvertedLists, near_duplicates
 
 
 def brute_force(rows):
@@ -50,6 +51,19 @@ def test_chain_of_links_and_short_texts(spark):
     assert run(spark, rows) == brute_force(rows)
 
 
+def test_many_edited_copies_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 20)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(130):
+        text = list(base)
+        for _ in range(rng.choice((2, 4, 5, 6, 9))):
+            text[rng.randrange(150)] = f"x{rng.random()}"
+        rows.append((i, " ".join(text)))
+    assert run(spark, rows) == brute_force(rows)
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = near_duplicates(spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b")], "doc_id long, text string")).collect()
@@ -63,5 +77,5 @@ def test_search_returns_documents_with_enough_overlap():
     overlap = np.array([len(np.intersect1d(query, x)) for x in documents])
     owner = np.repeat(np.arange(5), [len(x) for x in documents])
     for needed in (1, 20, 50, int(overlap.max())):
-        found = t_occurrence(query, np.concatenate(documents), owner, np.full(5, needed))
+        found = InvertedLists(np.concatenate(documents), owner).search(query, np.full(5, needed))
         assert found.tolist() == (overlap >= needed).tolist()
