@@ -16,12 +16,13 @@ decodes to a space, as in SentencePiece itself.  Other columns pass through.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -74,11 +75,16 @@ class PieceCodec:
             raise ValueError("a piece of this vocabulary reaches over a space")
         # Line breaks are borders too if no piece has one beside another character.
         self.breaks = self.prefix and not any("\n" in x for x in normal)
-        self.split = regex.compile(f"{MARK}+[^{MARK}\n]*|\n+[^{MARK}\n]*" if self.breaks else f"{MARK}+[^{MARK}]*|^[^{MARK}]+").findall
+        self.split = re.compile(f"{MARK}+[^{MARK}\n]*|\n+[^{MARK}\n]*" if self.breaks else f"{MARK}+[^{MARK}]*|^[^{MARK}]+").findall
         self.normalize = self.tokenizer.normalizer.normalize_str
+        # Words are cut from normalised text, so the tokenizer gets them ready.
+        self.tokenizer.normalizer = None
         self.plain = not model.normalizer_spec.precompiled_charsmap and not model.normalizer_spec.remove_extra_whitespaces
         self.ids: dict[str, bytes] = {}
         self.different: set[str] = set()
+        self.changed: set[str] = set()
+        # A single marker alone would reach the library as an empty text.
+        self.alone = [self.library.piece_to_id(MARK)]
         bytes_of = lambda x: bytes([int(x.piece[3:5], 16)]) if x.type == BYTE else x.piece.replace(MARK, " ").encode()
         self.pieces = [bytes_of(x) for x in model.pieces]
         self.unknown = self.library.unk_id()
@@ -87,32 +93,35 @@ class PieceCodec:
     def _reference(self, words: list[str]) -> list[list[int]]:
         """The library's ids; it puts its own prefix in front, so words lend it theirs or get the prefix's id removed."""
         if not self.prefix:
-            return self.library.encode([x.replace(MARK, " ") for x in words])
+            return self.library.encode([x.replace(MARK, " ") for x in words], num_threads=1)
         own = [x[0] == MARK for x in words]
-        found = self.library.encode([x[o:].replace(MARK, " ") for x, o in zip(words, own)])
-        # A single marker alone would reach the library as an empty text.
-        alone = self.library.piece_to_id(MARK)
-        return [[alone] if x == MARK else ids if o else ids[1:] for x, ids, o in zip(words, found, own)]
+        found = self.library.encode([x[o:].replace(MARK, " ") for x, o in zip(words, own)], num_threads=1)
+        return [self.alone if x == MARK else ids if o else ids[1:] for x, ids, o in zip(words, found, own)]
 
     def learn(self, words: set[str]) -> None:
         """Encode words not met before, as one batch over all threads."""
-        new = sorted(words - self.ids.keys())
+        new = list(words - self.ids.keys())
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         for word, mine, reference in zip(new, encoded, self._reference(new)):
             if mine.ids != reference:
                 self.different.add(word)
-            self.ids[word] = np.array(reference, np.int32).tobytes()
+            self.ids[word] = array("i", reference).tobytes()
+            if b"".join([self.pieces[i] for i in reference]) != word.replace(MARK, " ").encode():
+                self.changed.add(word)
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[int]]:
-        """Ids of each text as 32-bit integers, and the number of its words on which the two libraries differed."""
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[int], list[bool]]:
+        """Of each text: its ids as 32-bit integers, the number of words on which the libraries differed, and whether all words decode to themselves."""
         if len(self.ids) > KEPT_WORDS:
             self.ids.clear()
             self.different.clear()
+            self.changed.clear()
         ready = [x.replace(" ", MARK) if self.plain else self.normalize(x) for x in texts]
         words = [self.split(self.prefix + x) if x else [] for x in ready]
         self.learn(set().union(*words))
         differences = [sum(x in self.different for x in w) if self.different else 0 for w in words]
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words], differences
+        # Decoding joins what each id stands for, so a text comes back if its words do.
+        same = [(self.plain or x == t.replace(" ", MARK)) and (not self.changed or self.changed.isdisjoint(w)) for x, t, w in zip(ready, texts, words)]
+        return [b"".join(map(self.ids.__getitem__, w)) for w in words], differences, same
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -143,10 +152,9 @@ def encode_pieces(documents: DataFrame, model_file: str, batch_bytes: int = 1 <<
             for start, end in zip(*(np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))[i : i - 1 or None] for i in (0, 1))):
                 own = batch.slice(start, end - start)
                 texts = pc.fill_null(own.column(text), "").to_pylist()
-                encoded, differences = codec.encode(texts)
+                encoded, differences, same = codec.encode(texts)
                 ids = [np.frombuffer(x, np.int32) for x in encoded]
                 bounds = np.append(0, np.cumsum([len(x) for x in ids]))
-                same = [codec.decode(x) == t.replace(MARK, " ") for x, t in zip(ids, texts)]
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate(ids)))
                 columns = [lists, pa.array(np.diff(bounds)), pa.array(differences, pa.int64()), pa.array(same)]
                 yield pa.RecordBatch.from_arrays([*own.columns, *columns], [*own.schema.names, *added])

@@ -16,10 +16,10 @@ CODEC = PieceCodec(open(FILE, "rb").read())
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=40) | st.text("the é\n\t  ▁\x00日", max_size=60))
 def test_ids_equal_the_library_and_decode_to_the_text(text):
-    (ids,), _ = CODEC.encode([text])
+    (ids,), _, (same,) = CODEC.encode([text])
     ids = np.frombuffer(ids, np.int32)
     assert ids.tolist() == LIBRARY.encode(text)
-    assert CODEC.decode(ids) == text.replace(MARK, " ")
+    assert same and CODEC.decode(ids) == text.replace(MARK, " ")
 
 
 def test_rebuilt_tokenizer_agrees_on_ordinary_text():
@@ -37,7 +37,7 @@ def test_unigram_model_is_rebuilt():
         model.pieces.add(piece=piece, score=score, type=kind)
     model.normalizer_spec.remove_extra_whitespaces = False
     codec = PieceCodec(model.SerializeToString())
-    (ids,), (differences,) = codec.encode(["abba ab b"])
+    (ids,), (differences,), _ = codec.encode(["abba ab b"])
     assert np.frombuffer(ids, np.int32).tolist() == codec.library.encode("abba ab b") and differences == 0
 
 
