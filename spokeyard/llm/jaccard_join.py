@@ -85,41 +85,51 @@ def group_digests(sets: np.ndarray, first: np.ndarray, level: np.ndarray, most_d
     return digest[sent], row[sent]
 
 
-def _sketch(shingle: int, percent: int):
-    """Per document: set size, a 128-bit digest of the set and the groups it is found by."""
+def _set_digests(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 128-bit digest of each row's set, in two halves."""
+    sums = (np.append(np.uint64(0), np.cumsum(mix(x))) for x in (sets, sets ^ np.uint64(0x5851F42D4C957F2D)))
+    return tuple(x[first[1:]] - x[first[:-1]] for x in sums)
+
+
+def _sizes(shingle: int):
+    """Size and digest of each document's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in pieces(batch.column(1)):
+                sets, first = shingle_sets(data, offsets, shingle)
+                columns = [np.diff(first), *(x.view(np.int64) for x in _set_digests(sets, first))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(rows.start, rows.stop - rows.start), *map(pa.array, columns)], ["doc_id", "n_shingles", "high", "low"]
+                )
+
+    return run
+
+
+def _keys(shingle: int, percent: int):
+    """The groups each document is found by, one row each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
         for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, data, offsets in pieces(batch.column(1)):
                 sets, first = shingle_sets(data, offsets, shingle)
                 size = np.diff(first)
-                total = np.append(np.uint64(0), np.cumsum(mix(sets)))
-                other = np.append(np.uint64(0), np.cumsum(mix(sets ^ np.uint64(0x5851F42D4C957F2D))))
-                high, low = (x[first[1:]] - x[first[:-1]] for x in (total, other))
                 # A set met before in this task sends no groups again: it is linked through its equal.
                 fresh = np.zeros(len(size), bool)
-                for i, key in enumerate(zip(high.tolist(), low.tolist())):
+                for i, key in enumerate(zip(*(x.tolist() for x in _set_digests(sets, first)))):
                     if size[i] and key not in seen:
                         fresh[i] = True
                         seen.add(key)
-                if len(seen) > 2_000_000:
+                if len(seen) > 1_000_000:
                     seen.clear()
                 # |A xor B| <= (1 - p) |A or B| <= (1 - p) / p |A|.  The larger set of a pair decides its level.
                 different = size * (100 - percent) // percent
                 level, above = _level(size), _level(size * 100 // percent + 1)
-                keys, owner = group_digests(sets, first, level, np.where(fresh, different, -1))
-                more, more_owner = group_digests(sets, first, above, np.where(fresh & (above != level), different, -1))
-                keys, owner = np.concatenate([keys, more]), np.concatenate([owner, more_owner])
-                order = np.argsort(owner, kind="stable")
-                bounds = np.searchsorted(owner[order], np.arange(len(size) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(rows.start, rows.stop - rows.start), pa.array(size), pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[order].view(np.int64))),
-                    ],
-                    ["doc_id", "n_shingles", "high", "low", "keys"],
-                )
+                for at, sent in ((level, fresh), (above, fresh & (above != level))):
+                    keys, owner = group_digests(sets, first, at, np.where(sent, different, -1))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[rows][owner])], ["key", "doc_id"])
 
     return run
 
@@ -354,11 +364,11 @@ def _links_across(texts: DataFrame, ties: DataFrame, shingle: int, percent: int)
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id reachable over links."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
-    sketches = store(texts.mapInArrow(_sketch(shingle, percent), "doc_id long, n_shingles long, high long, low long, keys array<long>"), "sketches")
+    sketches = store(texts.mapInArrow(_sizes(shingle), "doc_id long, n_shingles long, high long, low long"), "sketches")
     same_set = ["n_shingles", "high", "low"]
     equal = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("lead"))
 
-    keys = sketches.select(F.explode("keys").alias("key"), "doc_id").repartition("key")
+    keys = texts.mapInArrow(_keys(shingle, percent), "key long, doc_id long").repartition("key")
     shared = store(keys.mapInArrow(_shared, "key long, doc_id long, query long"), "shared")
     near = store(shared.where("doc_id != query").select("query", "doc_id").distinct(), "near")
     links = store(_links(texts, near, shingle, percent), "links")

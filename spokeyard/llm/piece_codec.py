@@ -33,7 +33,7 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 # Words a worker keeps before it starts afresh.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 
 def rebuild(model: ModelProto) -> Tokenizer:

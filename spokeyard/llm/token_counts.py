@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 WHITE_SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 # Pre-tokens a worker keeps; beyond that it starts again from the frequent ones.
-KEPT_PRE_TOKENS = 600_000
+KEPT_PRE_TOKENS = 300_000
 
 
 def _byte_letters() -> list[str]:
