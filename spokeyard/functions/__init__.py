@@ -6,6 +6,7 @@ code generation.
 
 from spokeyard.functions.parse import (
     parse_amount,
+    parse_decimal,
     parse_decimal_float,
     parse_flag,
     parse_int_id,
@@ -26,6 +27,7 @@ from spokeyard.functions.calendar import (
 
 __all__ = [
     "parse_amount",
+    "parse_decimal",
     "parse_decimal_float",
     "parse_flag",
     "parse_int_id",

@@ -38,9 +38,9 @@ def utc_hhmm(ts) -> Column:
 
 
 def duration_minutes(start, end) -> Column:
-    """Whole minutes from start to end, truncated toward zero, negatives kept."""
+    """Whole minutes from start to end, truncated toward zero, negatives kept; NULL beyond the 32-bit range."""
     diff = F.unix_seconds(_col(end)) - F.unix_seconds(_col(start))
-    return (diff / 60).cast("int")
+    return (diff / 60).cast("long").try_cast("int")
 
 
 def hours_between(start, end) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first trip time: day, month, year, hour, minute.
-TRIP_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+TRIP_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 INT_ID_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 ISO_DATE_PATTERN = r"^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\s*$"
 DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
@@ -69,6 +69,11 @@ def parse_decimal_float(c) -> Column:
     return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("float")
 
 
+def parse_decimal(c) -> Column:
+    """A plain decimal number (no NaN, no infinity) at full double precision, else NULL."""
+    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("double")
+
+
 def parse_amount(c) -> Column:
     """Payment amount as a 32-bit float; refunds stay negative."""
     return parse_decimal_float(c)

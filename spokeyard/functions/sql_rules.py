@@ -34,6 +34,10 @@ def iso_date(x: str) -> str:
     return f"(CASE WHEN regexp_matches({x}, '{_DATE_PARTS}') THEN TRY_CAST({body} AS DATE) END)"
 
 
+def decimal(x: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({x}, '{DECIMAL_PATTERN}', 1), '') AS DOUBLE)"
+
+
 def decimal_float(x: str) -> str:
     return f"TRY_CAST(NULLIF(regexp_extract({x}, '{DECIMAL_PATTERN}', 1), '') AS FLOAT)"
 

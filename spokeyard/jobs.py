@@ -256,6 +256,23 @@ def station_components(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
+def payment_refunds_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Refunds per month and their share of gross spend."""
+    return analytics.payment_refunds_monthly(curation.dedup_payments(_feeds(spark, feed_dir).payment))
+
+
+def station_hourly_utilization(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Departures and arrivals per station and hour of day."""
+    return analytics.station_hourly_utilization(_current(spark, feed_dir, STATIONS + TIMES))
+
+
+def rider_churn(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of riders who have stopped riding, by membership and sign-up year."""
+    feeds = _feeds(spark, feed_dir)
+    trips = curation.current_trips(feeds.trip, ["rider_id", "started_at"])
+    return analytics.rider_churn(trips, curation.upsert_riders(feeds.rider))
+
+
 def member_classifier(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Member probability and predicted flag for every rider with trips."""
     from spokeyard.models.riders import member_classifier as classify

@@ -98,8 +98,7 @@ def rolling_station_departures(trips: DataFrame, days: int = 7) -> DataFrame:
 
 def _station_coordinates(stations: DataFrame) -> DataFrame:
     """Stations whose every listing parses to one non-zero coordinate pair."""
-    lon = fn.parse_decimal_float("longitude").cast("double")
-    lat = fn.parse_decimal_float("latitude").cast("double")
+    lon, lat = fn.parse_decimal("longitude"), fn.parse_decimal("latitude")
     rows = stations.select("station_id", lon.alias("lon"), lat.alias("lat"))
     good = F.col("lon").isNotNull() & F.col("lat").isNotNull() & (F.col("lon") != 0) & (F.col("lat") != 0)
     agg = rows.groupBy("station_id").agg(
@@ -279,6 +278,47 @@ def spend_by_year_month(payments_typed: DataFrame) -> DataFrame:
     )
 
 
+def payment_refunds_monthly(payments: DataFrame) -> DataFrame:
+    """Refunds (amounts below 0) per month of payment: count, total and share of gross spend."""
+    amount = F.col("amount").cast("double")
+    monthly = payments.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count(F.when(amount < 0, 1)).alias("refunds"),
+        F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0.0)).alias("refund_total"),
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("gross_spend"),
+    )
+    share = F.when(F.col("gross_spend") > 0, -F.col("refund_total") / F.col("gross_spend"))
+    return monthly.withColumn("refund_share", share)
+
+
+def station_hourly_utilization(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per station and hour of day, all dates together."""
+    ends = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), fn.utc_hour("started_at").alias("hour"), F.lit(True).alias("departs")),
+        F.struct(F.col("end_station_id").alias("station_id"), fn.utc_hour("ended_at").alias("hour"), F.lit(False).alias("departs")),
+    )
+    visits = trips.select(F.inline(ends)).where("station_id is not null and hour is not null")
+    return visits.groupBy("station_id", F.col("hour").cast("int").alias("hour")).agg(
+        F.count(F.when(F.col("departs"), 1)).alias("departures"), F.count(F.when(~F.col("departs"), 1)).alias("arrivals")
+    )
+
+
+def rider_churn(trips: DataFrame, riders: DataFrame, days: int = 90) -> DataFrame:
+    """Riders whose last ride lies more than ``days`` days before the end of the data, by membership and sign-up year.
+
+    Rides that start after they landed are typing errors and do not count.
+    """
+    rides = trips.where(F.col("rider_id").isNotNull() & (F.col("started_at") <= F.col("landed_at")))
+    last = rides.groupBy("rider_id").agg(F.max(fn.utc_date("started_at")).alias("last_ride"))
+    end = last.agg(F.max("last_ride").alias("end"))
+    known = riders.select("rider_id", "is_member", F.year("account_start").alias("signup_year"))
+    # The end of the data is a single row.
+    seen = last.join(known, "rider_id", "left").join(F.broadcast(end), F.col("last_ride") <= F.col("end"))
+    churned = F.datediff("end", "last_ride") > days
+    return seen.groupBy("is_member", "signup_year").agg(
+        F.count(F.lit(1)).alias("riders"), F.count(F.when(churned, 1)).alias("churned_riders")
+    ).withColumn("churn_share", F.col("churned_riders") / F.col("riders"))
+
+
 def rider_trip_gaps(trips: DataFrame) -> DataFrame:
     """Per rider with two or more rides: rides, mean and longest gap between starts, in hours.
 

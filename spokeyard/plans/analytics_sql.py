@@ -91,8 +91,8 @@ FROM ({R.SILVER_PAYMENT}) GROUP BY 1, 2"""
 
 _COORDS = f"""coords AS (
   SELECT station_id, any_value(lon) AS lon, any_value(lat) AS lat
-  FROM (SELECT station_id, CAST({R.decimal_float('longitude')} AS DOUBLE) AS lon,
-               CAST({R.decimal_float('latitude')} AS DOUBLE) AS lat FROM station_feed)
+  FROM (SELECT station_id, {R.decimal('longitude')} AS lon,
+               {R.decimal('latitude')} AS lat FROM station_feed)
   GROUP BY station_id
   HAVING count(*) = count(*) FILTER (WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon <> 0 AND lat <> 0)
      AND count(DISTINCT (lon, lat)) = 1)"""

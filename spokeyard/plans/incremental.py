@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from spokeyard import functions as fn
 from spokeyard import schemas
@@ -27,7 +27,7 @@ from spokeyard.operators.dedup import latest_per_key
 from spokeyard.plans import silver
 from spokeyard.sources.storage import TableStore
 
-BATCH_LOG = StructType([StructField("landing_date", DateType())])
+BATCH_LOG = StructType([StructField("landing_date", DateType()), StructField("records", LongType())])
 
 INCREMENTAL_TRIP = StructType([
     StructField("trip_id", StringType()),
@@ -104,9 +104,14 @@ class IncrementalTripLoad:
         return done if done is not None else self.store.spark.createDataFrame([], BATCH_LOG)
 
     def pending(self, trip_feed: DataFrame) -> DataFrame:
-        """Landing days not yet merged, one row each."""
-        days = landed_batches(trip_feed).select(F.col("_batch").alias("landing_date")).distinct()
-        return days.join(self.processed(), "landing_date", "left_anti")
+        """Landing days with records not merged yet: (landing_date, records), one row each.
+
+        A day may be delivered in parts.  It is merged again whenever it holds
+        another number of records than at its last merge; merging twice
+        changes nothing.
+        """
+        days = landed_batches(trip_feed).groupBy(F.col("_batch").alias("landing_date")).agg(F.count(F.lit(1)).alias("records"))
+        return days.join(self.processed(), ["landing_date", "records"], "left_anti")
 
     def run(self, trip_feed: DataFrame, max_batches: int | None = None) -> DataFrame:
         """Merge pending batches (the earliest ``max_batches`` of them, or all).
@@ -115,11 +120,10 @@ class IncrementalTripLoad:
         at most ``buckets`` numbers, both small by nature; the merge itself
         is one distributed job per call.
         """
-        days = [r.landing_date for r in self.pending(trip_feed).orderBy("landing_date").collect()]
-        if max_batches is not None:
-            days = days[:max_batches]
-        if not days:
+        pending = [tuple(r) for r in self.pending(trip_feed).orderBy("landing_date").collect()][:max_batches]
+        if not pending:
             return self.read()
+        days = [day for day, _ in pending]
         batch = landed_batches(trip_feed).where(F.col("_batch").isin(days)).drop("_batch")
         fresh = typed_latest(batch).withColumn(BUCKET_COL, self._bucket()).checkpoint()
         touched = [r[0] for r in fresh.select(BUCKET_COL).distinct().collect()]
@@ -128,6 +132,7 @@ class IncrementalTripLoad:
             stored = stored.where(F.col(BUCKET_COL).isin(touched))
         merged = merge_typed(stored, fresh).withColumn(BUCKET_COL, self._bucket()).checkpoint()
         self.store.replace_partitions(merged, self.table, BUCKET_COL)
-        done = self.processed().unionByName(self.store.spark.createDataFrame([(d,) for d in days], BATCH_LOG))
-        self.store.write(done.distinct().checkpoint(), self.log, declared=BATCH_LOG)
+        earlier = self.processed().where(~F.col("landing_date").isin(days))
+        done = earlier.unionByName(self.store.spark.createDataFrame(pending, BATCH_LOG))
+        self.store.write(done.checkpoint(), self.log, declared=BATCH_LOG)
         return self.read()

@@ -10,6 +10,7 @@ JVM-side CSV parser as landed text files.
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
 from collections.abc import Iterator
 
@@ -41,46 +42,50 @@ def wanted_member(name: str) -> bool:
     return name.endswith(".csv") and "__MACOSX" not in parts[:-1] and not base.startswith("._")
 
 
-def _read_archive(content: bytes) -> list[tuple[str, str]]:
-    """(member, text) of every wanted member; raises if the archive is damaged."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        out = []
-        for info in zf.infolist():
-            if info.is_dir() or not wanted_member(info.filename):
-                continue
-            out.append((info.filename, zf.read(info).decode("utf-8", errors="replace")))
-        return out
+def _lines(path: str, member: str | None, first: int, values: list, error: str | None = None) -> pd.DataFrame:
+    numbers = pd.Series(range(first, first + len(values)), dtype="Int64") if error is None else pd.Series([None], dtype="Int64")
+    return pd.DataFrame({"path": path, "member": member, "line_no": numbers, "value": values, "error": error})
+
+
+def _member_lines(path: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[pd.DataFrame]:
+    """The text lines of one member, read as a stream in bounded batches."""
+    with archive.open(info) as raw:
+        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+        first = 1
+        while chunk := [line.removesuffix("\n") for line in itertools.islice(text, LINE_BATCH_ROWS)]:
+            yield _lines(path, info.filename, first, chunk)
+            first += len(chunk)
+
+
+def _checked(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
+    """Read a member to its end, which fails if its bytes do not match its checksum."""
+    with archive.open(info) as raw:
+        while raw.read(1 << 20):
+            pass
 
 
 def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                members = _read_archive(bytes(content))
+                archive = zipfile.ZipFile(io.BytesIO(content))
             except Exception as exc:  # damaged or truncated archive
-                yield pd.DataFrame(
-                    {"path": [path], "member": [None], "line_no": [None], "value": [None],
-                     "error": [f"{type(exc).__name__}: {exc}"]}
-                ).astype({"line_no": "Int64"})
+                yield _lines(path, None, 0, [None], f"{type(exc).__name__}: {exc}")
                 continue
-            for member, text in members:
-                lines = text.split("\n")
-                for start in range(0, len(lines), LINE_BATCH_ROWS):
-                    chunk = lines[start:start + LINE_BATCH_ROWS]
-                    yield pd.DataFrame(
-                        {
-                            "path": path,
-                            "member": member,
-                            "line_no": pd.Series(range(start + 1, start + 1 + len(chunk)), dtype="int64"),
-                            "value": chunk,
-                            "error": None,
-                        }
-                    )
+            for info in archive.infolist():
+                if info.is_dir() or not wanted_member(info.filename):
+                    continue
+                try:
+                    _checked(archive, info)
+                except Exception as exc:  # a damaged member leaves the others readable
+                    yield _lines(path, info.filename, 0, [None], f"{type(exc).__name__}: {exc}")
+                    continue
+                yield from _member_lines(path, archive, info)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """One row per text line of every readable archive, plus one error row per damaged archive."""
-    return archives.select("path", "content").mapInPandas(_explode_archives, ARCHIVE_LINES)
+    """One row per text line of every readable member, plus one error row per damaged archive or member."""
+    return archives.select("path", "content").repartition("path").mapInPandas(_explode_archives, ARCHIVE_LINES)
 
 
 def archive_trip_rows(lines: DataFrame) -> DataFrame:
@@ -90,5 +95,5 @@ def archive_trip_rows(lines: DataFrame) -> DataFrame:
 
 
 def unreadable_archives(lines: DataFrame) -> DataFrame:
-    """Path and error of every archive that could not be opened."""
+    """Path and error of every archive, or member of one, that could not be read."""
     return lines.where(F.col("error").isNotNull()).select("path", "error")
