@@ -16,11 +16,12 @@ from spokeyard.llm.jaccard_join import near_duplicates
 from spokeyard.llm.piece_codec import encode_pieces
 from spokeyard.llm.quality_lines import fit_line_field, judge
 from spokeyard.llm.source_mix import mix_sources, take_mix
-from spokeyard.llm.texts import store
+from spokeyard.llm.texts import limit_batches, store
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are mostly content, judged by a field fitted on the folder's labels."""
+    limit_batches(spark)
     field = fit_line_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return judge(docs, field).where("verdict.kept").drop("verdict")
 
@@ -33,6 +34,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    limit_batches(spark)
     dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
@@ -44,6 +46,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document."""
+    limit_batches(spark)
     encoded = encode_pieces(docs.select("doc_id", "source", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return encoded.select("doc_id", F.col("source"), "n_tokens", "token_ids", "round_trip")
 

@@ -128,24 +128,19 @@ class PieceCodec:
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
-_codecs: dict[int, PieceCodec] = {}
-
-
 def encode_pieces(documents: DataFrame, model_file: str, batch_bytes: int = 1 << 20) -> DataFrame:
     """The documents with token_ids, n_tokens, n_differences and round_trip: whether decoding gives the text back."""
     with open(model_file, "rb") as file:
         model_bytes = file.read()
     shared = documents.sparkSession.sparkContext.broadcast(model_bytes)
-    key = hash(model_bytes)
     added = {"token_ids": "array<int>", "n_tokens": "long", "n_differences": "long", "round_trip": "boolean"}
     documents = documents.drop(*added)
     schema = documents.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
     text = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _codecs:
-            _codecs[key] = PieceCodec(shared.value)
-        codec = _codecs[key]
+        # Each task builds its own, so nothing large outlives it in the worker.
+        codec = PieceCodec(shared.value)
         for batch in batches:
             size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
             part = np.cumsum(size, dtype=np.int64) // batch_bytes

@@ -15,6 +15,7 @@ from spokeyard.llm.repeated_windows import without_repeats
 from spokeyard.llm.secret_ledger import count_kind, scan_versions, span_text
 from spokeyard.llm.source_mix import mix_sources
 from spokeyard.llm.suffix_repeats import without_repeated_strings
+from spokeyard.llm.texts import limit_batches
 from spokeyard.llm.token_counts import count_tokens
 from spokeyard.llm.training_order import write_training_order
 from spokeyard.session import new_work_root
@@ -23,6 +24,7 @@ TOKEN_LIMIT = 2048
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -13,11 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeyard.session import new_work_root
 
 PIECE_BYTES = 1 << 19
+BATCH_ROWS = 2_000
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers = {_FACTOR: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -151,6 +152,15 @@ def sampled_runs(values: np.ndarray, first: np.ndarray, window: int, sample: int
     )
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks in small batches.
+
+    Arrow's default of 10,000 rows is meant for short rows; with whole
+    documents it holds several times that many kilobytes on both sides.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table once to the shared working folder and read it back.
 
