@@ -1,8 +1,9 @@
 """Runnable jobs: each takes ``(spark, feed_dir)`` and returns a DataFrame.
 
 ``feed_dir`` is a folder holding the raw feed tables (see
-:mod:`spokeyard.sources.feeds`).  Jobs that store tables write into a new
-folder beside the session's checkpoint folder and return the stored rows.
+:mod:`spokeyard.sources.feeds`).  Jobs that store tables return the stored
+rows and take the warehouse folder as ``root``; without it they write into a
+new folder beside the session's checkpoint folder.
 The layer loads, gold model and reports live in
 :mod:`spokeyard.plans.pipeline`.
 """
@@ -23,8 +24,8 @@ def _feeds(spark: SparkSession, feed_dir: str) -> Feeds:
     return Feeds(spark, feed_dir)
 
 
-def _store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, new_work_root(spark, label))
+def _store(spark: SparkSession, label: str, root: str | None) -> TableStore:
+    return TableStore(spark, root or new_work_root(spark, label))
 
 
 STATIONS = ["start_station_id", "end_station_id"]
@@ -38,52 +39,52 @@ def _current(spark: SparkSession, feed_dir: str, columns: list[str] | None = Non
 # ---------------------------------------------------------------- curation
 
 
-def trip_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
+def trip_dedup(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store one current record per trip id, with its copy count."""
     out = curation.dedup_trips(_feeds(spark, feed_dir).trip)
-    return _store(spark, "curated").write(out, "trip_dedup", declared=out.schema)
+    return _store(spark, "curated", root).write(out, "trip_dedup", declared=out.schema)
 
 
-def payment_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
+def payment_dedup(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store one current record per payment id text, with its copy count."""
     out = curation.dedup_payments(_feeds(spark, feed_dir).payment)
-    return _store(spark, "curated").write(out, "payment_dedup", declared=out.schema)
+    return _store(spark, "curated", root).write(out, "payment_dedup", declared=out.schema)
 
 
-def rider_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
+def rider_upsert(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Merge rider snapshots into the stored current rider table."""
     feeds = _feeds(spark, feed_dir)
-    store = _store(spark, "curated")
-    merged = curation.upsert_riders(feeds.rider, store.try_read("rider_current"))
-    return store.write(merged.checkpoint(), "rider_current", declared=merged.schema)
+    store = _store(spark, "curated", root)
+    merged = curation.upsert_riders(feeds.rider, store.current("rider_current"))
+    return store.replace(merged, "rider_current")
 
 
-def rider_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+def rider_history(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store every rider version with its validity interval."""
     feeds = _feeds(spark, feed_dir)
-    store = _store(spark, "curated")
-    hist = curation.rider_history(feeds.rider, store.try_read("rider_history"))
-    return store.write(hist.checkpoint(), "rider_history", declared=hist.schema)
+    store = _store(spark, "curated", root)
+    hist = curation.rider_history(feeds.rider, store.current("rider_history"))
+    return store.replace(hist, "rider_history")
 
 
-def trip_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+def trip_quarantine(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store passing trips typed and failing trips with reasons; return the failing rows."""
     feeds = _feeds(spark, feed_dir)
     annotated = curation.annotate_trips(feeds.trip, feeds.station, feeds.rider)
-    return curation.split_valid(annotated, _store(spark, "validated"), "trip_valid", "trip_quarantine")
+    return curation.split_valid(annotated, _store(spark, "validated", root), "trip_valid", "trip_quarantine")
 
 
-def payment_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+def payment_quarantine(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store passing payments typed and failing payments with reasons; return the failing rows."""
     feeds = _feeds(spark, feed_dir)
     annotated = curation.annotate_payments(feeds.payment, feeds.rider)
-    return curation.split_valid(annotated, _store(spark, "validated"), "payment_valid", "payment_quarantine")
+    return curation.split_valid(annotated, _store(spark, "validated", root), "payment_valid", "payment_quarantine")
 
 
-def rider_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+def rider_quarantine(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store passing riders typed and failing riders with reasons; return the failing rows."""
     annotated = curation.annotate_riders(_feeds(spark, feed_dir).rider)
-    return curation.split_valid(annotated, _store(spark, "validated"), "rider_valid", "rider_quarantine")
+    return curation.split_valid(annotated, _store(spark, "validated", root), "rider_valid", "rider_quarantine")
 
 
 def duplicate_trip_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -113,10 +114,10 @@ def orphan_key_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return curation.orphan_keys(f.trip, f.payment, f.station, f.rider)
 
 
-def incremental_fact_trip(spark: SparkSession, feed_dir: str) -> DataFrame:
+def incremental_fact_trip(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Merge every pending landing-day batch of trips into the stored trip table."""
     feeds = _feeds(spark, feed_dir)
-    return IncrementalTripLoad(_store(spark, "incremental")).run(feeds.trip)
+    return IncrementalTripLoad(_store(spark, "incremental", root)).run(feeds.trip)
 
 
 # ---------------------------------------------------------------- analytics

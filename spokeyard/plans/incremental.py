@@ -11,8 +11,8 @@ one after another.
 
 The stored table is partitioned by a hash bucket of the trip id.  A merge
 reads only the buckets its batch touches (partition pruning) and replaces
-only those (dynamic partition overwrite), so a small batch rewrites a
-small part of the table.
+only those, so a small batch rewrites a small part of the table.  New buckets
+are written beside the old ones, which stay in force until all are complete.
 """
 
 from __future__ import annotations
@@ -94,13 +94,13 @@ class IncrementalTripLoad:
 
     def read(self) -> DataFrame:
         """The stored trip table (empty before the first merge)."""
-        stored = self.store.try_read(self.table)
+        stored = self.store.current(self.table, BUCKET_COL)
         if stored is None:
             return self.store.spark.createDataFrame([], INCREMENTAL_TRIP)
         return stored.select(*TRIP_COLUMNS)
 
     def processed(self) -> DataFrame:
-        done = self.store.try_read(self.log)
+        done = self.store.current(self.log)
         return done if done is not None else self.store.spark.createDataFrame([], BATCH_LOG)
 
     def pending(self, trip_feed: DataFrame) -> DataFrame:
@@ -127,12 +127,12 @@ class IncrementalTripLoad:
         batch = landed_batches(trip_feed).where(F.col("_batch").isin(days)).drop("_batch")
         fresh = typed_latest(batch).withColumn(BUCKET_COL, self._bucket()).checkpoint()
         touched = [r[0] for r in fresh.select(BUCKET_COL).distinct().collect()]
-        stored = self.store.try_read(self.table)
+        stored = self.store.current(self.table, BUCKET_COL)
         if stored is not None:
             stored = stored.where(F.col(BUCKET_COL).isin(touched))
-        merged = merge_typed(stored, fresh).withColumn(BUCKET_COL, self._bucket()).checkpoint()
-        self.store.replace_partitions(merged, self.table, BUCKET_COL)
+        merged = merge_typed(stored, fresh).withColumn(BUCKET_COL, self._bucket())
+        self.store.replace(merged, self.table, BUCKET_COL)
         earlier = self.processed().where(~F.col("landing_date").isin(days))
         done = earlier.unionByName(self.store.spark.createDataFrame(pending, BATCH_LOG))
-        self.store.write(done.checkpoint(), self.log, declared=BATCH_LOG)
+        self.store.replace(done, self.log)
         return self.read()

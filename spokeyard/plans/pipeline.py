@@ -183,24 +183,25 @@ def silver_views(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFra
 # ---------------------------------------------------------------- runnable jobs
 
 
-def _warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
+def _warehouse(spark: SparkSession, feed_dir: str, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``; without it, one in a new folder beside the checkpoint folder."""
     configure(spark)
-    return Warehouse(spark, feed_dir)
+    return Warehouse(spark, feed_dir, root)
 
 
-def init_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
+def init_tables(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Create the fifteen tables empty with their declared schemas."""
-    return counts_frame(spark, _warehouse(spark, feed_dir).init_tables())
+    return counts_frame(spark, _warehouse(spark, feed_dir, root).init_tables())
 
 
-def bronze_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store the four raw feeds as all-text bronze tables; report row counts."""
-    return counts_frame(spark, _warehouse(spark, feed_dir).bronze_load())
+    return counts_frame(spark, _warehouse(spark, feed_dir, root).bronze_load())
 
 
 def _silver(feed: str):
-    def job(spark: SparkSession, feed_dir: str) -> DataFrame:
-        return _warehouse(spark, feed_dir).silver_load(feed, from_bronze=False)
+    def job(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+        return _warehouse(spark, feed_dir, root).silver_load(feed, from_bronze=False)
 
     job.__doc__ = f"Type {feed} into its silver table, keeping every row; return the stored rows."
     job.__name__ = schemas.FEEDS[feed][1]
@@ -214,8 +215,8 @@ silver_rider = _silver("rider_feed")
 
 
 def _dimension(name: str):
-    def job(spark: SparkSession, feed_dir: str) -> DataFrame:
-        return _warehouse(spark, feed_dir).build_dimension(name)
+    def job(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+        return _warehouse(spark, feed_dir, root).build_dimension(name)
 
     job.__doc__ = f"Build and store {name}; return the stored rows."
     job.__name__ = name
@@ -229,36 +230,36 @@ dim_station = _dimension("dim_station")
 dim_rider = _dimension("dim_rider")
 
 
-def fact_trip(spark: SparkSession, feed_dir: str) -> DataFrame:
+def fact_trip(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store the dimensions, then build and store the trip fact against them."""
-    wh = _warehouse(spark, feed_dir)
+    wh = _warehouse(spark, feed_dir, root)
     wh.build_dimensions()
     return wh.build_trip_fact()
 
 
-def fact_payment(spark: SparkSession, feed_dir: str) -> DataFrame:
+def fact_payment(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store the date dimension, then build and store the payment fact against it."""
-    wh = _warehouse(spark, feed_dir)
+    wh = _warehouse(spark, feed_dir, root)
     wh.build_dimension("dim_date")
     return wh.build_payment_fact()
 
 
-def gold_build(spark: SparkSession, feed_dir: str) -> DataFrame:
+def gold_build(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Build and store the seven gold tables; report row counts."""
-    return counts_frame(spark, _warehouse(spark, feed_dir).gold_build())
+    return counts_frame(spark, _warehouse(spark, feed_dir, root).gold_build())
 
 
-def full_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild all fifteen tables from the feeds; report row counts."""
-    return counts_frame(spark, _warehouse(spark, feed_dir).full_refresh())
+    return counts_frame(spark, _warehouse(spark, feed_dir, root).full_refresh())
 
 
 REPORT_COUNTS = StructType([StructField("report_name", StringType()), StructField("row_count", LongType())])
 
 
-def report_run(spark: SparkSession, feed_dir: str) -> DataFrame:
+def report_run(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Build gold, then store the twelve reports computed from it; report their sizes."""
-    wh = _warehouse(spark, feed_dir)
+    wh = _warehouse(spark, feed_dir, root)
     wh.gold_build()
     return counts_frame(spark, wh.report_run(), REPORT_COUNTS)
 
@@ -288,14 +289,14 @@ member_spend_by_rides = _report("member_spend_by_rides")
 member_spend_by_minutes = _report("member_spend_by_minutes")
 
 
-def refresh_restart(spark: SparkSession, feed_dir: str) -> DataFrame:
+def refresh_restart(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Run a full refresh that stops after its fourth table write, then rerun it
     from the start into the same folder; report the final table sizes.
 
     Every step replaces its tables whole, so the rerun leaves the same
     tables as one uninterrupted refresh.
     """
-    wh = _warehouse(spark, feed_dir)
+    wh = _warehouse(spark, feed_dir, root)
     wh.store.stop_after = 4
     try:
         wh.full_refresh()

@@ -16,10 +16,12 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for.  Adaptive execution re-plans joins
 # from runtime sizes (broadcasting a side only when it is measured small),
 # coalesces small shuffle partitions and splits skewed join partitions.
+# Streams remember every key they have seen, on disk rather than on the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

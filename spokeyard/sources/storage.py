@@ -1,15 +1,23 @@
 """Stored tables: one folder per table under a warehouse root.
 
-Every write replaces the table whole (``mode("overwrite")``), checking the
+``write`` replaces the table whole (``mode("overwrite")``), checking the
 frame against the declared schema first, because a Parquet overwrite would
 otherwise silently accept a new schema.  The format is a parameter; the
 default is Parquet.
+
+``replace`` is for tables computed from their own stored rows.  It writes the
+new rows to a folder of their own and then adds a line to the table's version
+list, which names the folder to read.  A stop before that line leaves the
+table as it was.  Earlier versions stay until someone removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeyard import schemas
@@ -31,6 +39,16 @@ def conform_check(df: DataFrame, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: {schemas.describe(df.schema)} != {schemas.describe(declared)}")
 
 
+def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when the folder does not exist; a damaged table raises."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class TableStore:
     """Named tables stored under ``root`` in one file format."""
 
@@ -50,35 +68,57 @@ class TableStore:
         if declared is not None:
             conform_check(df, declared, name)
         df.write.format(self.fmt).mode("overwrite").save(self.path(name))
-        self.writes += 1
-        if self.stop_after is not None and self.writes >= self.stop_after:
-            raise RefreshStopped(f"stopped after {self.writes} writes")
+        self._wrote()
         return self.read(name)
 
-    def replace_partitions(self, df: DataFrame, name: str, column: str) -> None:
-        """Replace only the partitions of ``name`` (split by ``column``) that ``df`` has rows for."""
-        (
-            df.write.format(self.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .save(self.path(name))
-        )
+    def _wrote(self) -> None:
         self.writes += 1
         if self.stop_after is not None and self.writes >= self.stop_after:
             raise RefreshStopped(f"stopped after {self.writes} writes")
 
+    def replace(self, df: DataFrame, name: str, column: str | None = None) -> DataFrame:
+        """Make ``df`` the rows of ``name`` and return them, read back.
+
+        With ``column``, which has few values, only the partitions that ``df``
+        has rows for are replaced.  ``df`` may read the table itself.
+        """
+        version = f"v{uuid.uuid4().hex}"
+        folder = f"{self.path(name)}/version={version}"
+        writer = df.write.format(self.fmt)
+        (writer.partitionBy(column) if column else writer).save(folder)
+        self._wrote()
+        listed = self._versions(name)
+        number = 0 if listed is None else listed.agg(F.coalesce(F.max("number"), F.lit(-1))).first()[0] + 1
+        if column:
+            parts = self.read(f"{name}/version={version}").select(F.col(column).cast("string").alias("part")).distinct()
+        else:
+            parts = self.spark.range(1).select(F.lit(None).cast("string").alias("part"))
+        lines = parts.select("part", F.lit(number).alias("number"), F.lit(version).alias("version"))
+        lines.coalesce(1).write.mode("append").parquet(f"{self.path(name)}_versions")
+        return self.current(name, column)
+
+    def _versions(self, name: str) -> DataFrame | None:
+        return read_if_written(self.spark.read.format("parquet"), f"{self.path(name)}_versions")
+
+    def current(self, name: str, column: str | None = None) -> DataFrame | None:
+        """The rows last stored by ``replace`` (with the same ``column``), or None before the first time."""
+        listed = self._versions(name)
+        if listed is None:
+            return None
+        latest = listed.groupBy("part").agg(F.max_by("version", "number").alias("version")).orderBy("part").collect()
+        if not latest:
+            return None
+        folders = [f"{self.path(name)}/version={x.version}" + (f"/{column}={x.part}" if column else "") for x in latest]
+        if not column:
+            return self.spark.read.format(self.fmt).load(folders[0])
+        return self.spark.read.format(self.fmt).option("basePath", self.path(name)).load(folders).drop("version")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(name))
 
     def try_read(self, name: str) -> DataFrame | None:
         """The stored table, or None when it was never written."""
-        try:
-            df = self.read(name)
-            df.schema  # resolves the path
-            return df
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark.read.format(self.fmt), self.path(name))
 
     def init_tables(self, declared: dict[str, StructType]) -> dict[str, DataFrame]:
         """Create each declared table empty, with its schema."""

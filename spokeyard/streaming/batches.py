@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeyard.sources.storage import read_if_written
+
 BATCH_COL = "batch_id"
 
 
@@ -13,7 +14,7 @@ class BatchTable:
     """A table partitioned by micro-batch id.
 
     ``write`` replaces only the partition of the given batch, so writing a
-    batch twice leaves one copy.
+    batch twice leaves one copy, also when the second one is empty.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -21,21 +22,10 @@ class BatchTable:
         self.path = path
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
-            .parquet(self.path)
-        )
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
 
     def _read(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-            df.schema
-            return df
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark.read.format("parquet"), self.path)
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Rows written by earlier micro-batches (partitions pruned by id)."""

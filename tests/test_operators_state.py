@@ -132,10 +132,12 @@ def test_incremental_merge_rewrites_only_touched_buckets(spark, odd_dir):
     load = IncrementalTripLoad(store)
     days = load.pending(trips).count()
     load.run(trips, max_batches=days - 1)
-    folder = store.path(load.table).removeprefix("file:")
 
     def listing():
-        return {b: sorted(os.listdir(os.path.join(folder, b))) for b in os.listdir(folder) if b.startswith("_bucket=")}
+        files = {}
+        for path in store.current(load.table, "_bucket").inputFiles():
+            files.setdefault(path.split("_bucket=")[1].split("/")[0], set()).add(os.path.basename(path))
+        return files
 
     before = listing()
     load.run(trips)
