@@ -287,11 +287,11 @@ def trip_duration_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     from spokeyard.models.durations import trip_duration_model as predict
 
     feeds = _feeds(spark, feed_dir)
-    return predict(curation.current_trips(feeds.trip), curation.upsert_riders(feeds.rider))
+    return predict(curation.current_trips(feeds.trip, STATIONS + TIMES + ["rideable_type", "rider_id"]), curation.upsert_riders(feeds.rider))
 
 
 def station_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Expected hourly departures per station for the week after the data."""
+    """Expected departures of every station in every hour of the week after the data."""
     from spokeyard.models.demand import station_demand_forecast as forecast
 
     return forecast(_current(spark, feed_dir, ["start_station_id", "started_at"]))

@@ -1,16 +1,18 @@
 """Predict a ride's duration from when and where it starts, the bike and the rider.
 
-A linear model over one-hot start station, end station, bike type, start
-hour and weekday, plus the rider's age and membership.  Station effects
-carry most of the signal (they stand in for distance).  Training uses rides
-between 1 minute and 24 hours; every current ride with a start time is
-scored.
+A linear model over start station, end station, bike type, start hour and
+weekday, plus the rider's age and membership.  Station effects carry most of
+the signal (they stand in for distance).  Free-text categories are hashed to
+a fixed number of features, so no list of values is gathered.  Every ride
+with a duration trains the model; the Huber loss keeps wrongly typed times,
+which give durations of days or years, from bending it.  Every current ride
+with a start time is scored.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from spokeyard import functions as fn
 
 CATEGORIES = ["start_station", "end_station", "bike", "hour", "weekday"]
 NUMERIC = ["rider_age", "member"]
-MAX_TRAIN_MINUTES = 24 * 60
+HASHED_FEATURES = 4096
 
 
 def trip_features(trips: DataFrame, riders: DataFrame) -> DataFrame:
@@ -41,14 +43,10 @@ def trip_features(trips: DataFrame, riders: DataFrame) -> DataFrame:
 
 
 def fit_duration_model(features: DataFrame, reg: float = 0.1) -> PipelineModel:
-    train = features.where(F.col("duration").between(1, MAX_TRAIN_MINUTES)).withColumn(
-        "label", F.col("duration").cast("double")
-    )
+    train = features.where(F.col("duration").isNotNull()).withColumn("label", F.col("duration").cast("double"))
     stages = [
-        StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES], handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORIES] + NUMERIC, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=50),
+        FeatureHasher(inputCols=CATEGORIES + NUMERIC, outputCol="features", numFeatures=HASHED_FEATURES),
+        LinearRegression(featuresCol="features", labelCol="label", loss="huber", regParam=reg, elasticNetParam=0.0, maxIter=100),
     ]
     return Pipeline(stages=stages).fit(train)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokeyard import jobs
@@ -53,10 +54,11 @@ def test_member_classifier_scores_every_rider(spark, small_dir):
 def test_duration_model_beats_the_mean_on_held_out_rides(spark, small_dir):
     feeds = Feeds(spark, small_dir)
     feats = durations.trip_features(curation.current_trips(feeds.trip), curation.upsert_riders(feeds.rider))
-    feats = feats.where(F.col("duration").between(1, durations.MAX_TRAIN_MINUTES))
     train, test = feats.randomSplit([0.8, 0.2], seed=3)
+    plausible = F.col("duration").between(1, 24 * 60)
+    test = test.where(plausible)
     pred = durations.predict_durations(durations.fit_duration_model(train), test)
-    mean = train.agg(F.avg("duration")).first()[0]
+    mean = train.where(plausible).agg(F.avg("duration")).first()[0]
     rmse = pred.select(F.sqrt(F.avg((F.col("predicted_duration") - F.col("duration")) ** 2))).first()[0]
     base = test.select(F.sqrt(F.avg((F.lit(mean) - F.col("duration")) ** 2))).first()[0]
     assert rmse < base
@@ -73,9 +75,19 @@ def test_seasonal_forecast_recovers_a_weekly_pattern(spark):
     trips = spark.createDataFrame(rows, "trip_id string, start_station_id string, started_at timestamp")
     hourly = demand.hourly_departures(trips)
     end = int(dt.datetime(2022, 3, 14, 0, 0, tzinfo=dt.timezone.utc).timestamp())
+    forecast = demand.seasonal_forecast(hourly, end).collect()
+    assert len({(r.station_id, r.forecast_hour) for r in forecast}) == len(forecast) == 2 * 7 * 24
     got = {(r.station_id, r.forecast_hour.weekday(), r.forecast_hour.hour): r.expected_departures
-           for r in demand.seasonal_forecast(hourly, end, weeks=8).collect()}
-    assert got == {("A", 0, 8): 3.0, ("B", 1, 17): 1.0}
+           for r in forecast if r.expected_departures}
+    assert got == {("A", 0, 8): pytest.approx(3.0), ("B", 1, 17): pytest.approx(1.0)}
+
+
+def test_forecast_ignores_impossible_starts_and_accepts_no_rides(spark):
+    schema = "start_station_id string, started_at timestamp, landed_at timestamp"
+    monday = dt.datetime(2022, 1, 3, 8)
+    trips = spark.createDataFrame([("A", monday, monday), ("A", dt.datetime(9022, 1, 3), monday)], schema)
+    assert min(r.forecast_hour for r in demand.station_demand_forecast(trips).collect()) == dt.datetime(2022, 1, 3, 9)
+    assert demand.station_demand_forecast(trips.limit(0)).count() == 0
 
 
 def test_station_clusters_cover_located_stations(spark, small_dir):
