@@ -50,8 +50,8 @@ ingest_csv_riders = _landed("riders")
 ingest_csv_payments = _landed("payments")
 
 
-def ingest_zipped_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
+def ingest_zipped_csv(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Trip rows from every readable zip archive, stored to bronze."""
     configure(spark)
-    store = TableStore(spark, new_work_root(spark, "ingest"))
+    store = TableStore(spark, root or new_work_root(spark, "ingest"))
     return ingest_archives(Feeds(spark, feed_dir).landing_archives, store)
