@@ -10,8 +10,11 @@ but differ around it, is dealt to shards by sample.
 Each shard sorts the suffixes of its runs by Larsson-Sadakane refinement
 (groups of equal prefixes double their sorted depth, finished groups drop
 out), then measures common prefixes of neighbours in Kasai's order, all runs
-in lock step.  Where the runs of one sample fill several shards, the shards
-are merged by binary search in the sorted digests of their strings.
+in lock step.  A sample with more runs than one shard holds, such as one in a
+passage that many documents embed, is dealt to as many shards as it fills.
+They meet again string by string: each shard gives every distinct string once,
+by its digest, and digests that several shards give are repeats.  No task
+holds more than one shard at a time.
 
 Null texts are empty.  ``doc_id`` should be unique; rows repeated in full
 count as one document and get equal results.  Rows without a ``doc_id`` are
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeyard.llm.texts import BYTE_VALUES, Digests, mix, pieces, sampled_runs, store
@@ -32,16 +35,18 @@ from spokeyard.llm.texts import BYTE_VALUES, Digests, mix, pieces, sampled_runs,
 COMBINE_ROWS = 250_000
 SHARD_BYTES = 4 << 20
 
-_RUNS = "sample long, run long, doc_id long, start int, n int, copies int"
-_NAMES = ["sample", "run", "doc_id", "start", "n", "copies"]
+_RUNS = "sample long, run long, doc_id long, start int, n int, copies int, shared int"
+_NAMES = ["sample", "run", "doc_id", "start", "n", "copies", "shared"]
+# How a run is known to share its sample with a different run: not yet, and it waits at its sample or is dealt out on its own.
+_UNKNOWN, _AT_SAMPLE, _DEALT_OUT = range(3)
 
 
 def _count_copies(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Rows ordered by (sample, run, place), places given twice dropped, with the copies of each run; and which rows lead one."""
-    sample, run, doc_id, start, _, copies = columns
+    sample, run, doc_id, start, _, copies, _ = columns
     order = np.lexsort((start, doc_id, run, sample))
     columns = [x[order] for x in columns]
-    sample, run, doc_id, start, _, copies = columns
+    sample, run, doc_id, start, _, copies, _ = columns
     same_run = np.zeros(len(order), bool)
     same_run[1:] = (sample[1:] == sample[:-1]) & (run[1:] == run[:-1])
     twice = np.zeros(len(order), bool)
@@ -59,7 +64,12 @@ def _count_copies(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarr
 def _runs(length: int, sample_length: int):
     def combined(parts: list) -> pa.RecordBatch:
         columns, leads = _count_copies([np.concatenate(x) for x in zip(*parts)])
-        # One row of each run goes on to its sample; the others are settled (copies = 0) and are spread evenly.
+        # Of a sample with several runs only the first goes to the task of the sample, where it tells that the sample is shared.
+        first = np.append(True, columns[0][1:] != columns[0][:-1])
+        group = np.cumsum(first) - 1
+        several = leads & (np.bincount(group, leads)[group] > 1)
+        columns[6] = np.where(several, np.where(first, _AT_SAMPLE, _DEALT_OUT), _UNKNOWN).astype(np.int32)
+        # One row of each run goes on; the others are settled (copies = 0) and are spread evenly.
         columns[0] = np.where(leads, columns[0], mix((columns[2] ^ columns[3]).view(np.uint64)).view(np.int64))
         columns[5] = np.where(leads, columns[5], 0).astype(np.int32)
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], _NAMES)
@@ -70,7 +80,7 @@ def _runs(length: int, sample_length: int):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, data, offsets in pieces(batch.column(1)):
                 sample, digest, row, start, n = sampled_runs(BYTE_VALUES[data], offsets, length, sample_length)
-                parts.append((sample, digest, ids[rows][row], start.astype(np.int32), n.astype(np.int32), np.ones(len(n), np.int32)))
+                parts.append((sample, digest, ids[rows][row], start.astype(np.int32), n.astype(np.int32), np.ones(len(n), np.int32), np.zeros(len(n), np.int32)))
                 rows_held += len(n)
                 if rows_held >= COMBINE_ROWS:
                     yield combined(parts)
@@ -82,21 +92,22 @@ def _runs(length: int, sample_length: int):
 
 
 def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All runs of a sample meet here.  Settled and repeated rows leave with copies 0; one row of each run stays open where runs differ."""
+    """Settled and repeated rows leave with copies 0; one row of each run stays open where its sample has other runs, here or elsewhere."""
     table = [x for x in batches if x.num_rows]
     if not table:
         return
-    columns = [np.concatenate([x.column(i).to_numpy(zero_copy_only=False) for x in table]) for i in range(6)]
+    columns = [np.concatenate([x.column(i).to_numpy(zero_copy_only=False) for x in table]) for i in range(len(_NAMES))]
     settled = columns[5] == 0
     yield pa.RecordBatch.from_arrays([pa.array(x[settled]) for x in columns], _NAMES)
+    shared = np.unique(columns[0][columns[6] != _UNKNOWN])
     columns, leads = _count_copies([x[~settled] for x in columns])
     if not len(leads):
         return
     repeated = columns[5] > 1
-    yield pa.RecordBatch.from_arrays([pa.array(x[repeated]) for x in columns[:5]] + [pa.array(np.zeros(repeated.sum(), np.int32))], _NAMES)
+    yield pa.RecordBatch.from_arrays([pa.array(x[repeated]) for x in (*columns[:5], np.zeros_like(columns[5]), columns[6])], _NAMES)
     sample = columns[0]
     group = np.cumsum(np.append(True, sample[1:] != sample[:-1])) - 1
-    still_open = leads & (np.bincount(group, leads)[group] > 1)
+    still_open = leads & ((np.bincount(group, leads)[group] > 1) | np.isin(sample, shared))
     yield pa.RecordBatch.from_arrays([pa.array(x[still_open]) for x in columns], _NAMES)
 
 
@@ -162,13 +173,14 @@ def common_prefixes(text: np.ndarray, eight: np.ndarray, order: np.ndarray, firs
     """Bytes each sorted position shares with the one before it, counted up to ``depth``.
 
     Kasai's order: the position after one that shares k bytes shares k - 1 at
-    least.  String s starts at ``first[s]`` and holds ``n[s]`` sorted
+    least, unless the cut at ``depth`` bytes has turned the order of the two
+    that follow.  String s starts at ``first[s]`` and holds ``n[s]`` sorted
     positions; all strings advance together.
     """
     before = np.full(len(text) + 1, -1)
     before[order[1:]] = order[:-1]
-    sorted_here = np.zeros(len(text) + 1, bool)
-    sorted_here[order] = True
+    place = np.full(len(text) + 1, -1)
+    place[order] = np.arange(len(order))
     shared = np.zeros(len(text), np.int64)
     by_length = np.argsort(-n, kind="stable")
     first, n = first[by_length], n[by_length]
@@ -176,7 +188,7 @@ def common_prefixes(text: np.ndarray, eight: np.ndarray, order: np.ndarray, firs
     for t in range(int(n[0]) if len(n) else 0):
         here = first[: np.searchsorted(-n, -t, "left")] + t
         there, follow = before[here], last[: len(here)] + 1
-        known = (last[: len(here)] >= 0) & sorted_here[follow]
+        known = (last[: len(here)] >= 0) & (place[follow] >= 0) & (place[follow] < place[here])
         length = np.where(known, np.maximum(length[: len(here)] - 1, 0), 0)
         length[there < 0] = 0
         going = np.flatnonzero(there >= 0)
@@ -211,39 +223,50 @@ def _shard_repeats(strings: list[bytes], copies: np.ndarray, length: int) -> tup
     return found[at], Digests(BYTE_VALUES[text]).of(at, at + length), run[at]
 
 
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
+    """Rows sorted by sample and shard, about ``shard_bytes`` at a time, all rows of one shard together."""
+    held, size, last = [], 0, np.zeros((2, 1), np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(2)])
+        if size >= shard_bytes:
+            new = np.flatnonzero((key != np.append(last, key[:, :-1], axis=1)).any(axis=0))
+            if len(new):
+                yield pa.Table.from_batches([*held, batch.slice(0, new[0])])
+                held, size, batch = [], 0, batch.slice(new[0])
+        held.append(batch)
+        size += batch.nbytes
+        last = key[:, -1:]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _suffix_arrays(length: int, shard_bytes: int):
+    """Repeated strings of each shard (copies = 2), and the distinct strings of samples in several shards, with n = 0 if they are repeated here."""
+
+    def rows(doc_id: np.ndarray, start: np.ndarray, n: np.ndarray, digest: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
+        columns = [doc_id, start.astype(np.int32), n.astype(np.int32), digest.view(np.int64), copies.astype(np.int32)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "n", "digest", "copies"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [x for x in batches if x.num_rows]
-        if not table:
-            return
-        sample, doc_id, start, copies = (np.concatenate([x.column(i).to_numpy(zero_copy_only=False) for x in table]) for i in range(4))
-        strings = [y for x in table for y in x.column(4).to_pylist()]
-        order = np.argsort(sample, kind="stable")
-        shard = np.cumsum([len(strings[i]) for i in order]) // shard_bytes
-        shards = [order[shard == k] for k in np.unique(shard)]
-        results = [_shard_repeats([strings[i] for i in rows], copies[rows], length) for rows in shards]
-        # A sample in two shards or more: look its strings up in the sorted digests of the other shards.
-        seen, counts = np.unique(np.concatenate([np.unique(sample[rows]) for rows in shards]), return_counts=True)
-        wide = seen[counts > 1]
-        if len(wide):
-            held = [np.isin(sample[rows], wide)[of_run] for rows, (_, _, of_run) in zip(shards, results)]
-            known = [np.unique(digest[mine]) for mine, (_, digest, _) in zip(held, results)]
-            for k, (mine, (found, digest, _)) in enumerate(zip(held, results)):
-                for other in (x for j, x in enumerate(known) if j != k and len(x)):
-                    at = np.minimum(np.searchsorted(other, digest), len(other) - 1)
-                    found |= mine & (other[at] == digest)
-        for rows, (found, _, of_run) in zip(shards, results):
+        for table in _shards(batches, shard_bytes):
+            doc_id, start, copies, shards = (table.column(i).to_numpy() for i in range(2, 6))
+            found, digest, of_run = _shard_repeats(table.column(6).to_pylist(), copies, length)
             offset = np.arange(len(of_run)) - np.searchsorted(of_run, of_run)
             at = np.flatnonzero(found)
-            if not len(at):
-                continue
-            new = np.append(True, (np.diff(at) > 1) | (np.diff(of_run[at]) > 0))
-            begin = at[new]
-            n = np.diff(np.append(np.flatnonzero(new), len(at)))
-            i = rows[of_run[begin]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_id[i]), pa.array((start[i] + offset[begin]).astype(np.int32)), pa.array(n.astype(np.int32))], ["doc_id", "start", "n"]
-            )
+            if len(at):
+                new = np.append(True, (np.diff(at) > 1) | (np.diff(of_run[at]) > 0))
+                begin = at[new]
+                i, first = of_run[begin], start[of_run[begin]] + offset[begin]
+                # Settled, so these only need to be spread evenly.
+                place = mix(doc_id[i].view(np.uint64) ^ mix(first.astype(np.uint64)))
+                yield rows(doc_id[i], first, np.diff(np.append(np.flatnonzero(new), len(at))), place, np.full(len(i), 2))
+            wide = np.flatnonzero(shards[of_run] > 1)
+            if len(wide):
+                wide = wide[np.unique(digest[wide], return_index=True)[1]]
+                i = of_run[wide]
+                yield rows(doc_id[i], start[i] + offset[wide], ~found[wide], digest[wide], 1 + found[wide])
 
     return run
 
@@ -251,14 +274,22 @@ def _suffix_arrays(length: int, shard_bytes: int):
 def repeated_strings(documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Runs of strings that also start elsewhere: (doc_id, start, n), ``n`` strings from byte ``start`` on."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
-    runs = texts.mapInArrow(_runs(length, max(1, length * 2 // 5)), _RUNS).repartition("sample")
+    runs = texts.mapInArrow(_runs(length, max(1, length * 2 // 5)), _RUNS)
+    runs = runs.repartition(F.when(F.col("shared") == _DEALT_OUT, F.xxhash64("sample", "run")).otherwise(F.col("sample")))
     judged = store(runs.mapInArrow(_judge_runs, _RUNS), "runs")
-    still_open = judged.where("copies > 0").groupBy("doc_id").agg(F.collect_list(F.struct("sample", "start", "n", "copies")).alias("runs"))
-    cut = texts.join(still_open, "doc_id").select("doc_id", "text", "runs").mapInArrow(_cut(length), "sample long, doc_id long, start int, copies int, bytes binary")
+    still_open = judged.where("copies > 0")
+    # Each of these samples fills a shard or more, so they are few.
+    shards = F.ceil(F.sum(F.col("n") + length - 1) / shard_bytes).cast("int")
+    wide = still_open.groupBy("sample").agg(shards.alias("shards")).where("shards > 1")
+    by_text = still_open.groupBy("doc_id").agg(F.collect_list(F.struct("sample", "start", "n", "copies")).alias("runs"))
+    cut = texts.join(by_text, "doc_id").select("doc_id", "text", "runs").mapInArrow(_cut(length), "sample long, doc_id long, start int, copies int, bytes binary")
+    cut = cut.join(F.broadcast(wide), "sample", "left").withColumn("shards", F.coalesce("shards", F.lit(1)))
+    cut = cut.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.col("shards"))).repartition("sample", "shard")
     # Rows delivered twice would cut their runs twice.
-    cut = cut.dropDuplicates(["sample", "doc_id", "start"]).repartition("sample")
-    found = cut.mapInArrow(_suffix_arrays(length, shard_bytes), "doc_id long, start int, n int")
-    return judged.where("copies = 0").select("doc_id", "start", "n").unionByName(found)
+    cut = cut.groupBy("sample", "shard", "doc_id", "start").agg(F.max("copies").alias("copies"), F.max("shards").alias("shards"), F.first("bytes").alias("bytes"))
+    strings = cut.sortWithinPartitions("sample", "shard").mapInArrow(_suffix_arrays(length, shard_bytes), "doc_id long, start int, n int, digest long, copies int")
+    found = strings.withColumn("copies", F.sum("copies").over(Window.partitionBy("digest"))).where("copies > 1 and n > 0")
+    return judged.where("copies = 0").select("doc_id", "start", "n").unionByName(found.select("doc_id", "start", "n"))
 
 
 def _without(length: int):

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
+from spokeyard.llm import suffix_repeats
 from spokeyard.llm.suffix_repeats import common_prefixes, suffix_order, without_repeated_strings
 
 
@@ -42,11 +44,34 @@ def test_shared_passage_in_different_texts_and_odd_rows(spark, shard_bytes):
     assert run(spark, rows, 400, shard_bytes=shard_bytes) == brute_force(rows, 400)
 
 
-def test_sorted_suffixes_and_common_prefixes():
-    text = np.frombuffer(b"banana bandana banana band", np.uint8)
+def test_passage_in_most_texts_is_dealt_to_many_tasks(spark, monkeypatch, tmp_path):
+    # Texts made up for this test.
+    rng = np.random.default_rng(6)
+    words = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n))
+    passage = words(40)
+    rows = [(i, words(40) + passage + words(40)) for i in range(300)]
+    sort_shard, folder = suffix_repeats._shard_repeats, str(tmp_path)
+
+    def noted(strings, copies, length):
+        with open(f"{folder}/{TaskContext.get().partitionId()}", "a") as file:
+            file.write("x" * len(strings))
+        return sort_shard(strings, copies, length)
+
+    monkeypatch.setattr(suffix_repeats, "_shard_repeats", noted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert run(spark, rows, 200, shard_bytes=4_000) == brute_force(rows, 200)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    runs = [x.stat().st_size for x in tmp_path.iterdir()]
+    assert max(runs) < 0.4 * sum(runs)
+
+
+@pytest.mark.parametrize("raw", [b"banana bandana banana band", bytes(np.random.default_rng(1).choice(list(b"ab"), 2000))])
+def test_sorted_suffixes_and_common_prefixes(raw):
+    text = np.frombuffer(raw, np.uint8)
     room = len(text) - np.arange(len(text))
     order, eight = suffix_order(text, room, 10)
-    raw = text.tobytes()
     assert [raw[i : i + 10] for i in order] == sorted(raw[i : i + 10] for i in range(len(raw) - 9))
     shared = common_prefixes(text, eight, order, np.array([0]), np.array([len(order)]), 10)
     pairs = zip(order[:-1], order[1:])
