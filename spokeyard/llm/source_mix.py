@@ -9,7 +9,9 @@ over all its documents, then documents in order of place up to the last word
 due, which may fall inside a document.
 
 Null texts hold no words; a null source is a source of its own.  Rows sharing
-a ``doc_id`` count one by one.  An empty table has an empty mix.
+a ``doc_id`` count one by one; ``take_mix`` cannot tell those of one source
+apart, nor those without an id, and takes each as often as the most taken one.
+An empty table has an empty mix.
 """
 
 from __future__ import annotations
@@ -74,6 +76,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed
 def take_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of a mix, repeated as often as it takes them; one that is taken in part stays whole."""
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    wanted = mix.where("taken > 0").groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max(copies).alias("_copies"))
-    repeated = documents.join(wanted, F.col("doc_id") == F.col("_doc_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    wanted = mix.where("taken > 0").groupBy(F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source")).agg(F.max(copies).alias("_copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    repeated = documents.join(wanted, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*documents.columns)

@@ -25,7 +25,7 @@ def expected_targets(sizes):
 def test_targets_and_exact_budgets(spark):
     rng = random.Random(1)
     sources = ["b"] * 300 + ["a"] * 9 + ["é"] * 40 + [None] * 5 + ["z"] * 3 + ["c"] * 60
-    rows = [(i, " ".join("w" * rng.randint(1, 40)), s, 0) for i, s in enumerate(sources)] + [(900, None, "n", 0), (901, " ", "n", 0)]
+    rows = [(i, " ".join("w" * rng.randint(1, 40)), s, 0) for i, s in enumerate(sources)] + [(900, None, "n", 0), (901, " ", "n", 0), (None, "no id", "z", 0)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
     found = mix_sources(documents).collect()
     sizes = {}
