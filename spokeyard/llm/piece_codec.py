@@ -10,8 +10,10 @@ Each distinct word is also encoded by the SentencePiece library.  Where the
 two differ the library's ids are used, and ``n_differences`` counts such
 words per text, so parity holds for every text and is reported.
 
-Null texts are empty and have no ids.  The literal marker character in a text
-decodes to a space, as in SentencePiece itself.  Other columns pass through.
+Every text is decoded from its ids and compared with the original.  The
+literal marker character in a text decodes to a space, as in SentencePiece
+itself, so such a text does not come back.  Null texts are empty and have no
+ids.  Other columns pass through.
 """
 
 from __future__ import annotations
@@ -79,16 +81,18 @@ class PieceCodec:
         self.normalize = self.tokenizer.normalizer.normalize_str
         # Words are cut from normalised text, so the tokenizer gets them ready.
         self.tokenizer.normalizer = None
-        self.plain = not model.normalizer_spec.precompiled_charsmap and not model.normalizer_spec.remove_extra_whitespaces
+        plain = not model.normalizer_spec.precompiled_charsmap and not model.normalizer_spec.remove_extra_whitespaces
+        self.ready = (lambda x: x.replace(" ", MARK)) if plain else self.normalize
         self.ids: dict[str, bytes] = {}
         self.different: set[str] = set()
-        self.changed: set[str] = set()
         # A single marker alone would reach the library as an empty text.
         self.alone = [self.library.piece_to_id(MARK)]
         bytes_of = lambda x: bytes([int(x.piece[3:5], 16)]) if x.type == BYTE else x.piece.replace(MARK, " ").encode()
-        self.pieces = [bytes_of(x) for x in model.pieces]
-        self.unknown = self.library.unk_id()
-        self.pieces[self.unknown] = " ⁇ ".encode()
+        pieces = [bytes_of(x) for x in model.pieces]
+        pieces[self.library.unk_id()] = " ⁇ ".encode()
+        self.piece_bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.piece_size = np.array([len(x) for x in pieces])
+        self.piece_start = np.cumsum(self.piece_size) - self.piece_size
 
     def _reference(self, words: list[str]) -> list[list[int]]:
         """The library's ids; it puts its own prefix in front, so words lend it theirs or get the prefix's id removed."""
@@ -106,26 +110,26 @@ class PieceCodec:
             if mine.ids != reference:
                 self.different.add(word)
             self.ids[word] = array("i", reference).tobytes()
-            if b"".join([self.pieces[i] for i in reference]) != word.replace(MARK, " ").encode():
-                self.changed.add(word)
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[int], list[bool]]:
-        """Of each text: its ids as 32-bit integers, the number of words on which the libraries differed, and whether all words decode to themselves."""
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[int], list[bool]]:
+        """Of each text: its ids, the number of words on which the libraries differed, and whether the ids decode to the text."""
         if len(self.ids) > KEPT_WORDS:
             self.ids.clear()
             self.different.clear()
-            self.changed.clear()
-        ready = [x.replace(" ", MARK) if self.plain else self.normalize(x) for x in texts]
-        words = [self.split(self.prefix + x) if x else [] for x in ready]
+        words = [self.split(self.prefix + x) if x else [] for x in map(self.ready, texts)]
         self.learn(set().union(*words))
         differences = [sum(x in self.different for x in w) if self.different else 0 for w in words]
-        # Decoding joins what each id stands for, so a text comes back if its words do.
-        same = [(self.plain or x == t.replace(" ", MARK)) and (not self.changed or self.changed.isdisjoint(w)) for x, t, w in zip(ready, texts, words)]
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words], differences, same
+        ids = [np.frombuffer(b"".join(map(self.ids.__getitem__, w)), np.int32) for w in words]
+        return ids, differences, [self.decode_bytes(x) == t.encode() for x, t in zip(ids, texts)]
+
+    def decode_bytes(self, ids: np.ndarray) -> bytes:
+        size = self.piece_size[ids]
+        shift = self.piece_start[ids] - (np.cumsum(size) - size)
+        text = self.piece_bytes[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
+        return text[1:] if self.prefix and text[:1] == b" " else text
 
     def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text[:1] == " " else text
+        return self.decode_bytes(ids).decode("utf-8", "replace")
 
 
 def encode_pieces(documents: DataFrame, model_file: str, batch_bytes: int = 1 << 20) -> DataFrame:
@@ -147,8 +151,7 @@ def encode_pieces(documents: DataFrame, model_file: str, batch_bytes: int = 1 <<
             for start, end in zip(*(np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))[i : i - 1 or None] for i in (0, 1))):
                 own = batch.slice(start, end - start)
                 texts = pc.fill_null(own.column(text), "").to_pylist()
-                encoded, differences, same = codec.encode(texts)
-                ids = [np.frombuffer(x, np.int32) for x in encoded]
+                ids, differences, same = codec.encode(texts)
                 bounds = np.append(0, np.cumsum([len(x) for x in ids]))
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate(ids)))
                 columns = [lists, pa.array(np.diff(bounds)), pa.array(differences, pa.int64()), pa.array(same)]

@@ -17,9 +17,9 @@ CODEC = PieceCodec(open(FILE, "rb").read())
 @given(st.text(max_size=40) | st.text("the é\n\t  ▁\x00日", max_size=60))
 def test_ids_equal_the_library_and_decode_to_the_text(text):
     (ids,), _, (same,) = CODEC.encode([text])
-    ids = np.frombuffer(ids, np.int32)
     assert ids.tolist() == LIBRARY.encode(text)
-    assert same and CODEC.decode(ids) == text.replace(MARK, " ")
+    assert CODEC.decode(ids) == text.replace(MARK, " ")
+    assert same == (MARK not in text)
 
 
 def test_rebuilt_tokenizer_agrees_on_ordinary_text():
@@ -38,7 +38,7 @@ def test_unigram_model_is_rebuilt():
     model.normalizer_spec.remove_extra_whitespaces = False
     codec = PieceCodec(model.SerializeToString())
     (ids,), (differences,), _ = codec.encode(["abba ab b"])
-    assert np.frombuffer(ids, np.int32).tolist() == codec.library.encode("abba ab b") and differences == 0
+    assert ids.tolist() == codec.library.encode("abba ab b") and differences == 0
 
 
 def test_table_with_odd_rows(spark):
