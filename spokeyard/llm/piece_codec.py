@@ -107,9 +107,11 @@ class PieceCodec:
         new = list(words - self.ids.keys())
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         for word, mine, reference in zip(new, encoded, self._reference(new)):
-            if mine.ids != reference:
+            ids = mine.ids
+            if ids != reference:
                 self.different.add(word)
-            self.ids[word] = array("i", reference).tobytes()
+                ids = reference
+            self.ids[word] = array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[int], list[bool]]:
         """Of each text: its ids, the number of words on which the libraries differed, and whether the ids decode to the text."""
