@@ -8,7 +8,8 @@ in 5-word windows that the text repeats).
 
 The field is fitted on documents labelled good or bad; their lines take the
 document's label.  At most ``SAMPLE_DOCUMENTS`` labelled documents are used,
-picked by a hash of their id; everything else covers all rows.  Without
+picked by a hash of their id, and of each at most ``SAMPLE_SEQUENCES``
+sequences of lines, spread over the whole text; everything else covers all rows.  Without
 labelled documents of both kinds every line counts as content.
 
 Null texts are empty and fail the base rules.  Repeated rows are judged
@@ -24,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeyard.llm.texts import BYTE_VALUES, IS_SPACE, Digests, pieces, word_bounds
+from spokeyard.llm.texts import BYTE_VALUES, IS_SPACE, Digests, mix, pieces, word_bounds
 
 SAMPLE_DOCUMENTS = 2_000
+SAMPLE_SEQUENCES = 25
 MIN_CONTENT = 0.5
 # Share of the good documents in the training objective.
 GOOD_WEIGHT = 0.7
@@ -182,27 +184,37 @@ class LineField:
         return label == 1
 
 
-def _line_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, data, offsets in pieces(batch.column(1)):
-            _, features, _, first_line = measure(data, offsets)
-            bounds = pa.array((first_line * N_FEATURES).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(rows.start, rows.stop - rows.start), pa.ListArray.from_arrays(bounds, pa.array(features.ravel()))], ["quality", "features"]
-            )
+def _training_lines(n_lines: int, sequences: int) -> np.ndarray:
+    """The lines of at most ``sequences`` training sequences of a text, picked by a hash of their place."""
+    places = np.arange(-(-n_lines // SEQUENCE_LINES))
+    picked = np.sort(np.argsort(mix(places.astype(np.uint64) + np.uint64(1)))[:sequences])
+    lines = (picked[:, None] * SEQUENCE_LINES + np.arange(SEQUENCE_LINES)).ravel()
+    return lines[lines < n_lines]
 
 
-def fit_line_field(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LineField:
+def _line_features(sequences: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in pieces(batch.column(1)):
+                _, features, _, first_line = measure(data, offsets)
+                lines = [a + _training_lines(b - a, sequences) for a, b in zip(first_line[:-1], first_line[1:])]
+                bounds = pa.array((np.append(0, np.cumsum([len(x) for x in lines])) * N_FEATURES).astype(np.int32))
+                picked = pa.ListArray.from_arrays(bounds, pa.array(features[np.concatenate(lines)].ravel()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(rows.start, rows.stop - rows.start), picked], ["quality", "features"])
+
+    return run
+
+
+def fit_line_field(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_sequences: int = SAMPLE_SEQUENCES) -> LineField:
     """Fit on at most ``sample_documents`` labelled documents: ``labels`` has doc_id and quality (0 or 1).
 
-    Of long texts the first 25 sequences of lines are used, which bounds what reaches the driver.
+    Of each text at most ``sample_sequences`` sequences of lines are used, which bounds what reaches the driver.
     """
     picked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     half = [picked.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents // 2) for k in (0, 1)]
     sample = half[0].unionByName(half[1])
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text")
-    longest = SEQUENCE_LINES * 25 * N_FEATURES
-    rows = texts.mapInArrow(_line_features, "quality int, features array<double>").select("quality", F.slice("features", 1, longest).alias("features")).collect()
+    rows = texts.mapInArrow(_line_features(sample_sequences), "quality int, features array<double>").collect()
     sequences, kinds = [], []
     for row in sorted(rows):
         lines = np.array(row.features).reshape(-1, N_FEATURES)

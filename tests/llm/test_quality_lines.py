@@ -55,3 +55,13 @@ def test_held_out_documents_and_odd_rows(spark):
     unlabelled = judge(documents, fit_line_field(documents, labels.limit(0))).where("verdict.kept").count()
     assert unlabelled == 400
     assert judge(documents.limit(0), LineField.all_content()).count() == 0
+
+
+def test_training_reaches_the_end_of_long_documents(spark, monkeypatch):
+    # Texts made up for this test: the first has its menu lines after 1,200 plain ones.
+    documents = spark.createDataFrame([(1, "plain words\n" * 1200 + "menu | menu\n" * 1200), (2, "plain words")], "doc_id long, text string")
+    seen = []
+    monkeypatch.setattr(LineField, "fit", lambda sequences, labels: seen.extend(sequences))
+    fit_line_field(documents, spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int"))
+    assert len(seen) == 26 and max(map(len, seen)) == 40
+    assert any(x[:, 1].any() for x in seen) and any(not x[:, 1].any() for x in seen if len(x) == 40)
