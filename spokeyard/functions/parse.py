@@ -11,7 +11,7 @@ raise on a plain cast).  The accepted forms are:
 * dates: ISO ``yyyy-M-d`` with a four-digit year and one- or two-digit
   month and day, blanks around ignored, naming a real date;
 * amounts and coordinates: a decimal number with optional sign, fraction
-  and exponent, blanks around ignored, as a 32-bit float;
+  and exponent, blanks around ignored, within the range of a 32-bit float;
 * membership flags: ``t, true, y, yes, 1`` or ``f, false, n, no, 0``, case
   and blanks ignored.
 """
@@ -64,14 +64,19 @@ def parse_iso_date(c) -> Column:
     return F.when(body != "", F.try_to_date(body, "yyyy-M-d"))
 
 
+def _finite(number: Column) -> Column:
+    """NULL instead of the infinity that a number beyond the type's range becomes."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def parse_decimal_float(c) -> Column:
-    """A plain decimal number (no NaN, no infinity) as a 32-bit float, else NULL."""
-    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("float")
+    """A plain decimal number within the range of a 32-bit float, else NULL."""
+    return _finite(F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("float"))
 
 
 def parse_decimal(c) -> Column:
-    """A plain decimal number (no NaN, no infinity) at full double precision, else NULL."""
-    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("double")
+    """A plain decimal number within the range of a double, at its full precision, else NULL."""
+    return _finite(F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("double"))
 
 
 def parse_amount(c) -> Column:

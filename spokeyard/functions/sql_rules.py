@@ -34,12 +34,17 @@ def iso_date(x: str) -> str:
     return f"(CASE WHEN regexp_matches({x}, '{_DATE_PARTS}') THEN TRY_CAST({body} AS DATE) END)"
 
 
+def _number(x: str, kind: str) -> str:
+    value = f"TRY_CAST(NULLIF(regexp_extract({x}, '{DECIMAL_PATTERN}', 1), '') AS {kind})"
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
+
+
 def decimal(x: str) -> str:
-    return f"TRY_CAST(NULLIF(regexp_extract({x}, '{DECIMAL_PATTERN}', 1), '') AS DOUBLE)"
+    return _number(x, "DOUBLE")
 
 
 def decimal_float(x: str) -> str:
-    return f"TRY_CAST(NULLIF(regexp_extract({x}, '{DECIMAL_PATTERN}', 1), '') AS FLOAT)"
+    return _number(x, "FLOAT")
 
 
 def flag(x: str) -> str:

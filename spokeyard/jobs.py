@@ -12,8 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeyard import schemas
 from spokeyard.plans import analytics, approx, curation, network, silver
+from spokeyard.plans.clustering import file_ranges, write_clustered
+from spokeyard.plans.compare import ComparableTables, differences
+from spokeyard.plans.delivery import AuditedTripLoad
 from spokeyard.plans.incremental import IncrementalTripLoad
+from spokeyard.plans.pipeline import Warehouse
+from spokeyard.plans.privacy import erase_riders
+from spokeyard.plans.profile import profile_feeds
+from spokeyard.plans.updates import MaintainedWarehouse, landed_before
 from spokeyard.session import configure, new_work_root
 from spokeyard.sources.feeds import Feeds
 from spokeyard.sources.storage import TableStore
@@ -67,6 +75,80 @@ def rider_history(spark: SparkSession, feed_dir: str, root: str | None = None) -
     return store.replace(hist, "rider_history")
 
 
+def trip_rider_as_of(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each current trip with its rider's membership as it stood when the ride began."""
+    feeds = _feeds(spark, feed_dir)
+    return curation.riders_as_of(curation.current_trips(feeds.trip, ["rider_id", "started_at"]), curation.rider_history(feeds.rider))
+
+
+def warehouse_update(spark: SparkSession, feed_dir: str, root: str | None = None, first_until: str = "2022-01-01") -> DataFrame:
+    """Store the trips landed before a date, update the stored warehouse with all later records, and return its trip fact.
+
+    A warehouse that ``root`` already holds is only updated.
+    """
+    feeds = _feeds(spark, feed_dir)
+    tables = [feeds.trip, feeds.payment, feeds.rider]
+    warehouse = MaintainedWarehouse(_store(spark, "maintained", root))
+    early = landed_before(first_until)
+    if not warehouse.is_loaded():
+        warehouse.update(*(rows.where(early) for rows in tables))
+    warehouse.update(*(rows.where(~early) for rows in tables))
+    return warehouse.fact("fact_trip")
+
+
+def trip_load_audited(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Publish trips from files that agree with the sender's manifest and hold all others back."""
+    feeds = _feeds(spark, feed_dir)
+    return AuditedTripLoad(_store(spark, "audited", root)).run(feeds.trip, feeds.feed_manifest)
+
+
+def rider_erasure(spark: SparkSession, feed_dir: str, root: str | None = None, cutoff: str = "2022-01-01") -> DataFrame:
+    """Erase the personal data of riders whose account ended before a date from every stored rider table.
+
+    Without a stored gold rider table at ``root``, the rider tables are loaded first.
+    """
+    feeds = _feeds(spark, feed_dir)
+    warehouse = Warehouse(spark, feed_dir, root)
+    store = warehouse.store
+    if store.try_read("dim_rider") is None:
+        store.write(silver.bronze_columns(feeds.rider, schemas.feed_columns("rider_feed")), "bronze_rider")
+        warehouse.silver_load("rider_feed")
+        warehouse.build_dimension("dim_rider")
+    erase_riders(store, curation.upsert_riders(feeds.rider), cutoff)
+    return store.read("dim_rider")
+
+
+def feed_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Missing, distinct and unusable values of every column of the four raw feeds."""
+    feeds = _feeds(spark, feed_dir)
+    return profile_feeds({feed: getattr(feeds, feed.removesuffix("_feed")) for feed in schemas.FEEDS})
+
+
+def warehouse_diff(spark: SparkSession, feed_dir: str, root: str | None = None, first_until: str = "2022-07-01") -> DataFrame:
+    """Differences between a warehouse of the records landed before a date and one of all announced files."""
+    feeds = _feeds(spark, feed_dir)
+    announced = feeds.feed_manifest.select("source_file").distinct()
+    root = root or new_work_root(spark, "compared")
+    early = landed_before(first_until)
+    sides = []
+    for side, chosen in (("first", lambda rows: rows.where(early)), ("second", lambda rows: rows.join(announced, "source_file", "left_semi"))):
+        tables = ComparableTables(TableStore(spark, f"{root}/{side}"))
+        payments = curation.dedup_payments(chosen(feeds.payment)).select("payment_key", *schemas.SILVER_PAYMENT.fieldNames())
+        tables.write(curation.dedup_trips(chosen(feeds.trip)).select(*schemas.SILVER_TRIP.fieldNames()), "trip", "trip_id")
+        tables.write(payments, "payment", "payment_key")
+        tables.write(curation.upsert_riders(chosen(feeds.rider)).select(*schemas.SILVER_RIDER.fieldNames()), "rider", "rider_id")
+        sides.append(tables)
+    return differences(*sides, {"trip": "trip_id", "payment": "payment_key", "rider": "rider_id"})
+
+
+def fact_trip_clustered(spark: SparkSession, feed_dir: str, root: str | None = None, files: int = 64) -> DataFrame:
+    """Store the trip fact clustered by date and start station; return the ranges each file covers."""
+    configure(spark)
+    warehouse = Warehouse(spark, feed_dir, root)
+    warehouse.build_dimensions()
+    return file_ranges(write_clustered(warehouse.build_trip_fact(), warehouse.store, files=files))
+
+
 def trip_quarantine(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store passing trips typed and failing trips with reasons; return the failing rows."""
     feeds = _feeds(spark, feed_dir)
@@ -138,6 +220,11 @@ def od_pair_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.od_pair_stats(_current(spark, feed_dir, STATIONS + TIMES))
 
 
+def peak_bikes_in_use(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The most bikes on the road at once on each day, and when."""
+    return analytics.peak_bikes_in_use(_current(spark, feed_dir, TIMES))
+
+
 def weekday_hour_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rides and mean duration per weekday and start hour."""
     return analytics.weekday_hour_profile(_current(spark, feed_dir, TIMES))

@@ -41,8 +41,17 @@ def dense_ids(values: DataFrame, value_col: str, id_col: str, partitions: int |
     # One row per partition, so this small window is bounded by the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .select((F.col("_offset") + local + 1).cast("int").alias(id_col), value_col)
-    )
+    number = (F.col("_offset") + local + 1).cast("int")
+    # No id is 0, so this changes none, but lets the column be stored as nullable like all others.
+    return tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part").select(F.nullif(number, F.lit(0)).alias(id_col), value_col)
+
+
+def extend_ids(dimension: DataFrame, values: DataFrame, value_col: str, id_col: str) -> DataFrame:
+    """Values that ``dimension`` lacks, numbered from its largest id on, ascending, NULL first.
+
+    The ids already given out stay as they are.
+    """
+    known = dimension.select(F.col(value_col).alias("_known"))
+    new = values.select(value_col).distinct().join(known, F.col(value_col).eqNullSafe(F.col("_known")), "left_anti")
+    largest = dimension.agg(F.max(id_col)).first()[0] or 0
+    return dense_ids(new, value_col, id_col).select((F.col(id_col) + largest).alias(id_col), value_col)

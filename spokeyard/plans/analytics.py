@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeyard import functions as fn
@@ -403,3 +403,36 @@ def trip_chains(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
         F.sum("duration").cast("bigint").alias("total_minutes"),
     )
     return chains.where(F.col("trips") >= 2).drop("_chain")
+
+
+def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
+    """Per date with ride starts: the most rides under way in one minute, and the first such minute.
+
+    Starts and ends are swept in order of time.  They are first added up per
+    minute; running sums within each day, and over the days before it, then
+    give the rides under way without sorting all events in one task.  A ride
+    counts from the minute it starts up to, but not including, the minute it
+    ends.
+    """
+    day_minutes = 24 * 60
+    start, end = (F.floor(F.unix_seconds(c) / 60) for c in ("started_at", "ended_at"))
+    midnight = start - F.pmod(start, F.lit(day_minutes))
+    rides = trips.where(F.col("ended_at") > F.col("started_at"))
+
+    def event(minute: Column, change: int, starts: int) -> Column:
+        return F.struct(minute.alias("minute"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
+
+    # The third event marks the day as one with starts and gives its first minute a row.
+    events = rides.select(F.inline(F.array(event(start, 1, 0), event(end, -1, 0), event(midnight, 0, 1))))
+    minutes = events.groupBy("minute").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    minutes = minutes.withColumn("day", F.floor(F.col("minute") / day_minutes))
+    # One row per calendar day, few enough for one task.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = minutes.groupBy("day").agg(F.sum("change").alias("change")).select("day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    in_use = minutes.withColumn("inside", F.sum("change").over(so_far)).join(days, "day").withColumn("in_use", F.col("before") + F.col("inside"))
+    peaks = in_use.groupBy("day").agg(F.max(F.struct("in_use", (-F.col("minute")).alias("early"))).alias("peak"), F.sum("starts").alias("starts"))
+    return peaks.where("starts > 0").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("date"), F.col("peak.in_use").alias("peak_bikes"),
+        F.timestamp_seconds(-F.col("peak.early") * 60).alias("peak_at"),
+    )

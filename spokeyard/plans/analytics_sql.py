@@ -155,3 +155,13 @@ reach AS (SELECT * FROM (WITH RECURSIVE walk(v, u) AS (
           SELECT * FROM walk)),
 comp AS (SELECT v, min(u) AS component FROM reach GROUP BY v)
 SELECT v AS station_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
+
+
+PEAK_BIKES_IN_USE_SQL = f"""{_CUR},
+rides AS (SELECT epoch_ms(started_at) // 60000 AS a, epoch_ms(ended_at) // 60000 AS b FROM cur WHERE ended_at > started_at),
+changes AS (SELECT m, sum(d) AS d FROM (SELECT a AS m, 1 AS d FROM rides UNION ALL SELECT b, -1 FROM rides
+                                        UNION ALL SELECT a // 1440 * 1440, 0 FROM rides) GROUP BY m),
+swept AS (SELECT m, sum(d) OVER (ORDER BY m) AS n FROM changes)
+SELECT CAST(to_timestamp(m // 1440 * 86400) AS DATE) AS date, CAST(max(n) AS BIGINT) AS peak_bikes,
+       to_timestamp(arg_max(m, (n, -m)) * 60) AS peak_at
+FROM swept WHERE m // 1440 IN (SELECT a // 1440 FROM rides) GROUP BY m // 1440"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spokeyard import functions as fn
 from spokeyard import schemas
+from spokeyard.operators.asof import join_as_of
 from spokeyard.operators.dedup import latest_per_key
 from spokeyard.plans import silver
 
@@ -116,6 +117,17 @@ def rider_history(rider_feed: DataFrame, stored: DataFrame | None = None) -> Dat
     )
 
 
+def riders_as_of(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Each current trip with its rider's membership as it stood when the ride began.
+
+    ``history`` has every version of each rider.  The version in force is the
+    latest one that had landed by the start of the ride, so versions landing
+    later never change the ride's row.
+    """
+    versions = history.select("rider_id", "is_member", "account_end", F.col("valid_from").alias("version_from"))
+    return join_as_of(trips.select("trip_id", "rider_id", "started_at"), versions, "rider_id", "started_at", "version_from")
+
+
 # ---------------------------------------------------------------- validation
 
 

@@ -149,3 +149,96 @@ INCREMENTAL_FACT_TRIP_SQL = f"""
 SELECT trip_id, rideable_type, started_at, ended_at, start_station_id, end_station_id, rider_id, landed_at,
        duration AS trip_duration
 FROM ({R.CURRENT_TRIPS})"""
+
+
+_CURRENT_TRIPS = f"""
+SELECT trip_id, {R.int_id('rider_id')} AS rider_id, {R.trip_time('started_at')} AS started_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY landed_at DESC) AS rn FROM trip_feed)
+WHERE rn = 1"""
+
+TRIP_RIDER_AS_OF_SQL = f"""
+WITH trips AS (SELECT *, epoch_us(started_at) AS at FROM ({_CURRENT_TRIPS})),
+versions AS (SELECT *, epoch_us(valid_from) AS since FROM ({RIDER_HISTORY_SQL}))
+SELECT t.trip_id, t.rider_id, t.started_at, v.is_member, v.account_end, v.valid_from AS version_from
+FROM trips t ASOF LEFT JOIN versions v ON t.rider_id = v.rider_id AND t.at >= v.since"""
+
+TRIP_LOAD_AUDITED_SQL = f"""
+WITH got AS (SELECT source_file, count(*) AS record_count FROM trip_feed GROUP BY 1),
+accepted AS (SELECT source_file FROM got JOIN (SELECT DISTINCT source_file, record_count FROM feed_manifest) USING (source_file, record_count))
+SELECT trip_id, rideable_type, {R.trip_time('started_at')} AS started_at, {R.trip_time('ended_at')} AS ended_at,
+       start_station_id, end_station_id, {R.int_id('rider_id')} AS rider_id, source_file, landed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY landed_at DESC) AS rn
+      FROM trip_feed WHERE source_file IN (SELECT source_file FROM accepted))
+WHERE rn = 1"""
+
+RIDER_ERASURE_SQL = f"""
+WITH erased AS (SELECT rider_id FROM ({RIDER_UPSERT_SQL}) WHERE account_end < DATE '2022-01-01'),
+riders AS (SELECT *, rider_id IS NOT NULL AND rider_id IN (SELECT rider_id FROM erased) AS gone FROM ({R.SILVER_RIDER}))
+SELECT rider_id, CASE WHEN NOT gone THEN first END AS first, CASE WHEN NOT gone THEN last END AS last,
+       CASE WHEN NOT gone THEN address END AS address, CASE WHEN NOT gone THEN birthday END AS birthday,
+       account_start, account_end, is_member
+FROM riders"""
+
+
+def _profile(feed: str, column: str, typed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
+       count(DISTINCT {column}) AS distinct_count, count(*) FILTER ({column} IS NOT NULL AND {typed} IS NULL) AS invalid_count,
+       CAST(max(length({column})) AS INTEGER) AS max_length
+FROM {feed}_feed"""
+
+
+FEED_PROFILE_SQL = "\nUNION ALL".join(_profile(feed, column, rule(column)) for feed, column, rule in [
+    *[("trip", c, str) for c in ("trip_id", "rideable_type", "start_station_id", "end_station_id")],
+    ("trip", "started_at", R.trip_time), ("trip", "ended_at", R.trip_time), ("trip", "rider_id", R.int_id),
+    ("payment", "payment_id", R.int_id), ("payment", "date", R.iso_date), ("payment", "amount", R.decimal_float), ("payment", "rider_id", R.int_id),
+    ("station", "station_id", str), ("station", "name", str), ("station", "longitude", R.decimal_float), ("station", "latitude", R.decimal_float),
+    ("rider", "rider_id", R.int_id), ("rider", "first", str), ("rider", "last", str), ("rider", "address", str),
+    ("rider", "birthday", R.iso_date), ("rider", "account_start", R.iso_date), ("rider", "account_end", R.iso_date), ("rider", "is_member", R.flag),
+])
+
+
+def _difference(table: str, key: str, columns: list[str], job_sql: str) -> str:
+    """Differences of one table between the records landed before July 2022 and those of announced files."""
+    feed = f"{table}_feed"
+    first = job_sql.replace(f"FROM {feed}", f"FROM (SELECT * FROM {feed} WHERE landed_at < TIMESTAMPTZ '2022-07-01 00:00:00+00')")
+    second = job_sql.replace(f"FROM {feed}", f"FROM (SELECT * FROM {feed} WHERE source_file IN (SELECT source_file FROM feed_manifest))")
+    differs = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(columns))
+    return f"""
+SELECT '{table}' AS table_name, CAST(coalesce(a.{key}, b.{key}) AS VARCHAR) AS row_key,
+       CASE WHEN a.{key} IS NULL THEN 'added' WHEN b.{key} IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN a.{key} IS NOT NULL AND b.{key} IS NOT NULL THEN list_filter([{differs}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM ({first}) a FULL JOIN ({second}) b ON a.{key} = b.{key}
+WHERE a.{key} IS NULL OR b.{key} IS NULL OR len(list_filter([{differs}], lambda x: x IS NOT NULL)) > 0"""
+
+
+WAREHOUSE_DIFF_SQL = "\nUNION ALL".join([
+    _difference("trip", "trip_id", ["rideable_type", "started_at", "ended_at", "start_station_id", "end_station_id", "rider_id"], TRIP_DEDUP_SQL),
+    _difference("payment", "payment_key", ["payment_id", "date", "amount", "rider_id"], PAYMENT_DEDUP_SQL),
+    _difference("rider", "rider_id", ["first", "last", "address", "birthday", "account_start", "account_end", "is_member"], RIDER_UPSERT_SQL),
+])
+
+_EARLY = "landed_at < TIMESTAMPTZ '2022-01-01 00:00:00+00'"
+
+
+def _kept_ids(values: str) -> str:
+    """Ids of values: those of the first load come first, each part ascending with NULL first."""
+    return f"""
+SELECT v, CAST(row_number() OVER (ORDER BY early DESC, v NULLS FIRST) AS INTEGER) AS id
+FROM (SELECT v, max(CAST({_EARLY} AS INTEGER)) AS early FROM ({values}) GROUP BY v)"""
+
+
+WAREHOUSE_UPDATE_SQL = f"""
+WITH t AS (SELECT trip_id, rideable_type, {R.trip_time('started_at')} AS s, {R.trip_time('ended_at')} AS e, start_station_id,
+                  end_station_id, {R.int_id('rider_id')} AS rider_id, landed_at FROM trip_feed),
+bike AS ({_kept_ids("SELECT rideable_type AS v, landed_at FROM t")}),
+day AS ({_kept_ids(f"SELECT CAST(s AS DATE) AS v, landed_at FROM t UNION ALL SELECT CAST(e AS DATE), landed_at FROM t UNION ALL SELECT {R.iso_date('date')}, landed_at FROM payment_feed")}),
+clock AS ({_kept_ids("SELECT strftime(s, '%H:%M') AS v, landed_at FROM t UNION ALL SELECT strftime(e, '%H:%M'), landed_at FROM t")}),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY landed_at DESC) AS rn FROM t) WHERE rn = 1)
+SELECT cur.trip_id, cur.rider_id, bike.id AS bike_id, start_station_id, end_station_id, sd.id AS started_at_date_id, ed.id AS ended_at_date_id,
+       st.id AS started_at_time_id, et.id AS ended_at_time_id, {R.whole_years('r.birthday', 'CAST(s AS DATE)')} AS rider_age,
+       {R.duration('s', 'e')} AS trip_duration
+FROM cur LEFT JOIN bike ON rideable_type = bike.v
+LEFT JOIN day sd ON CAST(s AS DATE) = sd.v LEFT JOIN day ed ON CAST(e AS DATE) = ed.v
+LEFT JOIN clock st ON strftime(s, '%H:%M') = st.v LEFT JOIN clock et ON strftime(e, '%H:%M') = et.v
+LEFT JOIN ({RIDER_UPSERT_SQL}) r ON cur.rider_id = r.rider_id"""

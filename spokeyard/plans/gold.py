@@ -46,11 +46,13 @@ def make_date_dimension(silver_trip: DataFrame, silver_payment: DataFrame) -> Da
     return dense_ids(seen_dates(silver_trip, silver_payment), "date", "date_id")
 
 
+def seen_times(silver_trip: DataFrame) -> DataFrame:
+    """Minute of day of every trip start and end (NULLs included)."""
+    return silver_trip.select(F.explode(F.array(fn.utc_hhmm("started_at"), fn.utc_hhmm("ended_at"))).alias("time"))
+
+
 def make_time_dimension(silver_trip: DataFrame) -> DataFrame:
-    minutes = silver_trip.select(
-        F.explode(F.array(fn.utc_hhmm("started_at"), fn.utc_hhmm("ended_at"))).alias("time")
-    )
-    return dense_ids(minutes, "time", "time_id")
+    return dense_ids(seen_times(silver_trip), "time", "time_id")
 
 
 def make_station_dimension(silver_station: DataFrame) -> DataFrame:
@@ -67,41 +69,41 @@ def _role(dim: DataFrame, id_col: str, value_col: str, role: str, hint: bool = F
     return F.broadcast(out) if hint else out
 
 
-def make_payment_fact(silver_payment: DataFrame, dim_date: DataFrame) -> DataFrame:
+def make_payment_fact(silver_payment: DataFrame, dim_date: DataFrame, *extra: str) -> DataFrame:
     return silver_payment.join(_role(dim_date, "date_id", "date", "pay"), F.col("date") == F.col("_pay_date_id_v"), "left").select(
-        "payment_id", "rider_id", F.col("pay_date_id").cast("int").alias("date_id"), "amount"
+        "payment_id", "rider_id", F.col("pay_date_id").cast("int").alias("date_id"), "amount", *extra
     )
 
 
-def make_trip_fact(
-    silver_trip: DataFrame,
-    silver_rider: DataFrame,
-    dim_bike: DataFrame,
-    dim_date: DataFrame,
-    dim_time: DataFrame,
-) -> DataFrame:
+def with_dimension_ids(silver_trip: DataFrame, dim_bike: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Typed trips with their bike, date and time ids, start date and duration; other columns stay."""
     trips = silver_trip.select(
-        "trip_id",
-        "rider_id",
-        "rideable_type",
-        "start_station_id",
-        "end_station_id",
-        fn.utc_date("started_at").alias("_start_date"),
+        "*",
+        fn.utc_date("started_at").alias("start_date"),
         fn.utc_date("ended_at").alias("_end_date"),
         fn.utc_hhmm("started_at").alias("_start_time"),
         fn.utc_hhmm("ended_at").alias("_end_time"),
         fn.duration_minutes("started_at", "ended_at").alias("trip_duration"),
     )
     bikes = dim_bike.select(F.col("rideable_type").alias("_bike_value"), "bike_id")
-    births = silver_rider.select(F.col("rider_id").alias("_rider"), "birthday")
-    joined = (
+    return (
         trips.join(bikes, F.col("rideable_type") == F.col("_bike_value"), "left")
-        .join(_role(dim_date, "date_id", "date", "started_at"), F.col("_start_date") == F.col("_started_at_date_id_v"), "left")
+        .join(_role(dim_date, "date_id", "date", "started_at"), F.col("start_date") == F.col("_started_at_date_id_v"), "left")
         .join(_role(dim_date, "date_id", "date", "ended_at"), F.col("_end_date") == F.col("_ended_at_date_id_v"), "left")
         .join(_role(dim_time, "time_id", "time", "started_at", hint=True), F.col("_start_time") == F.col("_started_at_time_id_v"), "left")
         .join(_role(dim_time, "time_id", "time", "ended_at", hint=True), F.col("_end_time") == F.col("_ended_at_time_id_v"), "left")
-        .join(births, F.col("rider_id") == F.col("_rider"), "left")
     )
+
+
+def make_trip_fact(
+    silver_trip: DataFrame,
+    silver_rider: DataFrame,
+    dim_bike: DataFrame,
+    dim_date: DataFrame,
+    dim_time: DataFrame,
+) -> DataFrame:
+    births = silver_rider.select(F.col("rider_id").alias("_rider"), "birthday")
+    joined = with_dimension_ids(silver_trip, dim_bike, dim_date, dim_time).join(births, F.col("rider_id") == F.col("_rider"), "left")
     return joined.select(
         "trip_id",
         "rider_id",
@@ -112,6 +114,6 @@ def make_trip_fact(
         F.col("ended_at_date_id").cast("int"),
         F.col("started_at_time_id").cast("int"),
         F.col("ended_at_time_id").cast("int"),
-        fn.whole_years("birthday", "_start_date").alias("rider_age"),
+        fn.whole_years("birthday", "start_date").alias("rider_age"),
         "trip_duration",
     )

@@ -14,7 +14,6 @@ stored, or one ``(table_name, row_count)`` row per table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -34,11 +33,13 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], schema: StructType
 class Warehouse:
     """Bronze, silver and gold tables built from one folder of raw feeds."""
 
-    def __init__(self, spark: SparkSession, feed_dir: str, root: str | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, feeds, root: str | None = None, fmt: str = "parquet", folders: dict[str, str] | None = None):
+        """``feeds`` is a folder of feed tables, or any object with the four feeds as attributes."""
         self.spark = spark
-        self.feeds = Feeds(spark, feed_dir)
-        self.store = TableStore(spark, root or new_work_root(spark), fmt)
-        self._pinned: dict[str, DataFrame] = {}
+        self.feeds = Feeds(spark, feeds) if isinstance(feeds, str) else feeds
+        self.store = TableStore(spark, root or new_work_root(spark), fmt, folders)
+        # Silver tables that this object has stored; others at the root may stem from other feeds.
+        self._typed: set[str] = set()
 
     # -- typed rows straight from the feeds (nothing stored)
     def typed(self, feed: str) -> DataFrame:
@@ -61,15 +62,14 @@ class Warehouse:
     def silver_load(self, feed: str, from_bronze: bool = True) -> DataFrame:
         bronze_name, silver_name = schemas.FEEDS[feed]
         source = self.store.read(bronze_name) if from_bronze else getattr(self.feeds, feed.removesuffix("_feed"))
-        return self.store.write(silver.TYPERS[feed](source), silver_name)
+        stored = self.store.write(silver.TYPERS[feed](source), silver_name)
+        self._typed.add(silver_name)
+        return stored
 
     def silver_source(self, name: str) -> DataFrame:
-        """A silver table: stored if loaded, else typed from its feed."""
-        if name in self._pinned:
-            return self._pinned[name]
-        stored = self.store.try_read(name)
-        if stored is not None:
-            return stored
+        """A silver table: read back if it was loaded from these feeds, else typed from its feed."""
+        if name in self._typed:
+            return self.store.read(name)
         feed = next(f for f, (_, s) in schemas.FEEDS.items() if s == name)
         return self.typed(feed)
 
@@ -120,21 +120,14 @@ class Warehouse:
         """Store five dimensions, then both facts against them.
 
         Typed trips and payments feed four of the seven tables, so they are
-        persisted for the duration of the build (recomputed from the scan if
-        an executor is lost) instead of being typed once per table.
+        stored first, unless they have been already.
         """
-        self._pinned = {
-            name: self.silver_source(name).persist(StorageLevel.MEMORY_AND_DISK)
-            for name in ("silver_trip", "silver_payment")
-        }
-        try:
-            tables = self.build_dimensions()
-            tables["fact_trip"] = self.build_trip_fact()
-            tables["fact_payment"] = self.build_payment_fact()
-        finally:
-            for df in self._pinned.values():
-                df.unpersist()
-            self._pinned = {}
+        for feed, silver_name in (("trip_feed", "silver_trip"), ("payment_feed", "silver_payment")):
+            if silver_name not in self._typed:
+                self.silver_load(feed, from_bronze=False)
+        tables = self.build_dimensions()
+        tables["fact_trip"] = self.build_trip_fact()
+        tables["fact_payment"] = self.build_payment_fact()
         return {name: tables[name].count() for name in schemas.GOLD}
 
     # -- L6

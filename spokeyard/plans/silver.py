@@ -11,57 +11,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeyard import functions as fn
+from spokeyard import schemas
+
+
+# How each feed column that doesn't stay text is typed.
+RULES = {
+    "trip_feed": {"started_at": fn.parse_trip_time, "ended_at": fn.parse_trip_time, "rider_id": fn.parse_int_id},
+    "payment_feed": {"payment_id": fn.parse_int_id, "date": fn.parse_iso_date, "amount": fn.parse_amount, "rider_id": fn.parse_int_id},
+    "station_feed": {"longitude": fn.parse_decimal_float, "latitude": fn.parse_decimal_float},
+    "rider_feed": {
+        "rider_id": fn.parse_int_id, "birthday": fn.parse_iso_date, "account_start": fn.parse_iso_date,
+        "account_end": fn.parse_iso_date, "is_member": fn.parse_flag,
+    },
+}
+
+
+def _typed(rows: DataFrame, feed: str, extra: tuple[str, ...]) -> DataFrame:
+    rules = RULES[feed]
+    return rows.select(*(rules[c](c).alias(c) if c in rules else c for c in schemas.feed_columns(feed)), *extra)
 
 
 def type_trips(trips: DataFrame, *extra: str) -> DataFrame:
     """Trip rows: day-first times and rider id typed, other text unchanged."""
-    return trips.select(
-        "trip_id",
-        "rideable_type",
-        fn.parse_trip_time("started_at").alias("started_at"),
-        fn.parse_trip_time("ended_at").alias("ended_at"),
-        "start_station_id",
-        "end_station_id",
-        fn.parse_int_id("rider_id").alias("rider_id"),
-        *extra,
-    )
+    return _typed(trips, "trip_feed", extra)
 
 
 def type_payments(payments: DataFrame, *extra: str) -> DataFrame:
     """Payment rows: ids, ISO date and amount typed; refunds stay negative."""
-    return payments.select(
-        fn.parse_int_id("payment_id").alias("payment_id"),
-        fn.parse_iso_date("date").alias("date"),
-        fn.parse_amount("amount").alias("amount"),
-        fn.parse_int_id("rider_id").alias("rider_id"),
-        *extra,
-    )
+    return _typed(payments, "payment_feed", extra)
 
 
 def type_stations(stations: DataFrame, *extra: str) -> DataFrame:
     """Station rows: coordinates as 32-bit floats; id and name unchanged."""
-    return stations.select(
-        "station_id",
-        "name",
-        fn.parse_decimal_float("longitude").alias("longitude"),
-        fn.parse_decimal_float("latitude").alias("latitude"),
-        *extra,
-    )
+    return _typed(stations, "station_feed", extra)
 
 
 def type_riders(riders: DataFrame, *extra: str) -> DataFrame:
     """Rider rows: id, three dates and membership flag typed; names unchanged."""
-    return riders.select(
-        fn.parse_int_id("rider_id").alias("rider_id"),
-        "first",
-        "last",
-        "address",
-        fn.parse_iso_date("birthday").alias("birthday"),
-        fn.parse_iso_date("account_start").alias("account_start"),
-        fn.parse_iso_date("account_end").alias("account_end"),
-        fn.parse_flag("is_member").alias("is_member"),
-        *extra,
-    )
+    return _typed(riders, "rider_feed", extra)
 
 
 TYPERS = {

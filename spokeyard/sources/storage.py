@@ -14,6 +14,7 @@ table as it was.  Earlier versions stay until someone removes them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -52,15 +53,17 @@ def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
 class TableStore:
     """Named tables stored under ``root`` in one file format."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", folders: dict[str, str] | None = None):
+        """``folders`` names the folder below ``root`` of tables that aren't stored under their own name."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.folders = folders or {}
         self.stop_after: int | None = None
         self.writes = 0
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{self.folders.get(name, name)}"
 
     def write(self, df: DataFrame, name: str, declared: StructType | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored rows, read back."""
@@ -71,6 +74,36 @@ class TableStore:
         self._wrote()
         return self.read(name)
 
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the stored rows of ``name`` by ``change`` of them, leaving no file that holds the old ones.
+
+        The changed rows are first stored whole beside the table.  If a run
+        stops while it replaces the table, the next one takes them from there.
+        """
+        path, changed = self.path(name), f"{self.path(name)}_changed"
+        if self._exists(f"{changed}/_SUCCESS"):
+            self.spark.read.format(self.fmt).load(changed).write.format(self.fmt).mode("overwrite").save(path)
+        change(self.read(name)).write.format(self.fmt).mode("overwrite").save(changed)
+        self._wrote()
+        self.spark.read.format(self.fmt).load(changed).write.format(self.fmt).mode("overwrite").save(path)
+        self._wrote()
+        self._files(changed).delete(self._path(changed), True)
+        return self.read(name)
+
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path: str):
+        return self._path(path).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _exists(self, path: str) -> bool:
+        return self._files(path).exists(self._path(path))
+
+    def versions(self, name: str) -> list[str]:
+        """Names under which every version that ``replace`` stored of a table can be read, old ones included."""
+        listed = self._versions(name)
+        return [] if listed is None else [f"{name}/version={x.version}" for x in listed.select("version").distinct().collect()]
+
     def _wrote(self) -> None:
         self.writes += 1
         if self.stop_after is not None and self.writes >= self.stop_after:
@@ -90,7 +123,8 @@ class TableStore:
         listed = self._versions(name)
         number = 0 if listed is None else listed.agg(F.coalesce(F.max("number"), F.lit(-1))).first()[0] + 1
         if column:
-            parts = self.read(f"{name}/version={version}").select(F.col(column).cast("string").alias("part")).distinct()
+            # An empty table leaves no file to take the schema from.
+            parts = self.spark.read.format(self.fmt).schema(df.schema).load(folder).select(F.col(column).cast("string").alias("part")).distinct()
         else:
             parts = self.spark.range(1).select(F.lit(None).cast("string").alias("part"))
         lines = parts.select("part", F.lit(number).alias("number"), F.lit(version).alias("version"))

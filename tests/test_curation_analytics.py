@@ -23,6 +23,13 @@ CASES = [
     ("manifest_reconciliation", C.MANIFEST_RECONCILIATION_SQL),
     ("orphan_key_report", C.ORPHAN_KEY_REPORT_SQL),
     ("incremental_fact_trip", C.INCREMENTAL_FACT_TRIP_SQL),
+    ("trip_rider_as_of", C.TRIP_RIDER_AS_OF_SQL),
+    ("warehouse_update", C.WAREHOUSE_UPDATE_SQL),
+    ("trip_load_audited", C.TRIP_LOAD_AUDITED_SQL),
+    ("rider_erasure", C.RIDER_ERASURE_SQL),
+    ("feed_profile", C.FEED_PROFILE_SQL),
+    ("warehouse_diff", C.WAREHOUSE_DIFF_SQL),
+    ("peak_bikes_in_use", A.PEAK_BIKES_IN_USE_SQL),
     ("station_daily_flow", A.STATION_DAILY_FLOW_SQL),
     ("top_imbalanced_stations", A.TOP_IMBALANCED_STATIONS_SQL),
     ("od_pair_stats", A.OD_PAIR_STATS_SQL),
