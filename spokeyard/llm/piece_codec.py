@@ -29,13 +29,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+
+from spokeyard.llm.texts import release_memory
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 # Words a worker keeps before it starts afresh.
 KEPT_WORDS = 200_000
+# Words encoded together as one text.
+JOINED_WORDS = 2_000
 
 
 def rebuild(model: ModelProto) -> Tokenizer:
@@ -79,8 +83,9 @@ class PieceCodec:
         self.breaks = self.prefix and not any("\n" in x for x in normal)
         self.split = re.compile(f"{MARK}+[^{MARK}\n]*|\n+[^{MARK}\n]*" if self.breaks else f"{MARK}+[^{MARK}]*|^[^{MARK}]+").findall
         self.normalize = self.tokenizer.normalizer.normalize_str
-        # Words are cut from normalised text, so the tokenizer gets them ready.
+        # Words are cut from normalised text, so the tokenizer gets them ready, several at a time.
         self.tokenizer.normalizer = None
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*"), "isolated")
         plain = not model.normalizer_spec.precompiled_charsmap and not model.normalizer_spec.remove_extra_whitespaces
         self.ready = (lambda x: x.replace(" ", MARK)) if plain else self.normalize
         self.ids: dict[str, bytes] = {}
@@ -93,6 +98,7 @@ class PieceCodec:
         self.piece_bytes = np.frombuffer(b"".join(pieces), np.uint8)
         self.piece_size = np.array([len(x) for x in pieces])
         self.piece_start = np.cumsum(self.piece_size) - self.piece_size
+        self.opens_word = np.array([x.piece.startswith(MARK) for x in model.pieces])
 
     def _reference(self, words: list[str]) -> list[list[int]]:
         """The library's ids; it puts its own prefix in front, so words lend it theirs or get the prefix's id removed."""
@@ -103,8 +109,27 @@ class PieceCodec:
         return [self.alone if x == MARK else ids if o else ids[1:] for x, ids, o in zip(words, found, own)]
 
     def learn(self, words: set[str]) -> None:
-        """Encode words not met before, as one batch over all threads."""
-        new = list(words - self.ids.keys())
+        """Encode words not met before.
+
+        Plain words, with one marker in front, are encoded many at a time as
+        one text; pieces that begin with the marker tell where each starts.
+        Where the two libraries differ on such a text, its words are compared
+        one by one.
+        """
+        new = words - self.ids.keys()
+        plain = [x for x in new if x.rfind(MARK) == 0 and len(x) > 1 and "\n" not in x] if self.prefix else []
+        parts = [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
+        texts = ["".join(part) for part in parts]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for part, mine, reference in zip(parts, encoded, self.library.encode([x[1:].replace(MARK, " ") for x in texts], num_threads=1)):
+            ids = np.array(reference, np.int32)
+            start = np.flatnonzero(self.opens_word[ids])
+            if len(start) == len(part) and mine.ids == reference:
+                whole, bounds = ids.tobytes(), [*(4 * start).tolist(), 4 * len(ids)]
+                self.ids.update(zip(part, [whole[a:b] for a, b in zip(bounds, bounds[1:])]))
+        self._learn_singly(list(new - self.ids.keys()))
+
+    def _learn_singly(self, new: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         for word, mine, reference in zip(new, encoded, self._reference(new)):
             ids = mine.ids
@@ -158,5 +183,7 @@ def encode_pieces(documents: DataFrame, model_file: str, batch_bytes: int = 1 <<
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate(ids)))
                 columns = [lists, pa.array(np.diff(bounds)), pa.array(differences, pa.int64()), pa.array(same)]
                 yield pa.RecordBatch.from_arrays([*own.columns, *columns], [*own.schema.names, *added])
+        del codec
+        release_memory()
 
     return documents.mapInArrow(run, schema)

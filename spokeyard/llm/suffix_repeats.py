@@ -30,10 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeyard.llm.texts import BYTE_VALUES, Digests, mix, pieces, sampled_runs, store
+from spokeyard.llm.texts import BYTE_VALUES, Digests, mix, pieces, release_memory, sampled_runs, store
 
 COMBINE_ROWS = 250_000
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 _RUNS = "sample long, run long, doc_id long, start int, n int, copies int, shared int"
 _NAMES = ["sample", "run", "doc_id", "start", "n", "copies", "shared"]
@@ -224,20 +224,32 @@ def _shard_repeats(strings: list[bytes], copies: np.ndarray, length: int) -> tup
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
-    """Rows sorted by sample and shard, about ``shard_bytes`` at a time, all rows of one shard together."""
-    held, size, last = [], 0, np.zeros((2, 1), np.int64)
+    """Rows sorted by sample and shard, all rows of one shard together, as many shards at a time as fit ``shard_bytes``."""
+    held, size, waiting, last = [], 0, [], None
+
+    def close(shard: list) -> Iterator[pa.Table]:
+        """Put a shard that has come whole beside those held, or start anew where they would be too large together."""
+        nonlocal held, size
+        own = sum(x.nbytes for x in shard)
+        if held and size + own > shard_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        held += shard
+        size += own
+
     for batch in batches:
         if not batch.num_rows:
             continue
         key = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(2)])
-        if size >= shard_bytes:
-            new = np.flatnonzero((key != np.append(last, key[:, :-1], axis=1)).any(axis=0))
-            if len(new):
-                yield pa.Table.from_batches([*held, batch.slice(0, new[0])])
-                held, size, batch = [], 0, batch.slice(new[0])
-        held.append(batch)
-        size += batch.nbytes
+        borders = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+        for start, end in zip([0, *borders], [*borders, batch.num_rows]):
+            if waiting and (start or (key[:, :1] != last).any()):
+                yield from close(waiting)
+                waiting = []
+            waiting.append(batch.slice(start, end - start))
         last = key[:, -1:]
+    if waiting:
+        yield from close(waiting)
     if held:
         yield pa.Table.from_batches(held)
 
@@ -267,6 +279,7 @@ def _suffix_arrays(length: int, shard_bytes: int):
                 wide = wide[np.unique(digest[wide], return_index=True)[1]]
                 i = of_run[wide]
                 yield rows(doc_id[i], start[i] + offset[wide], ~found[wide], digest[wide], 1 + found[wide])
+        release_memory()
 
     return run
 
@@ -278,12 +291,12 @@ def repeated_strings(documents: DataFrame, length: int = 400, shard_bytes: int =
     runs = runs.repartition(F.when(F.col("shared") == _DEALT_OUT, F.xxhash64("sample", "run")).otherwise(F.col("sample")))
     judged = store(runs.mapInArrow(_judge_runs, _RUNS), "runs")
     still_open = judged.where("copies > 0")
-    # Each of these samples fills a shard or more, so they are few.
+    # Samples that fill more than one shard.
     shards = F.ceil(F.sum(F.col("n") + length - 1) / shard_bytes).cast("int")
     wide = still_open.groupBy("sample").agg(shards.alias("shards")).where("shards > 1")
     by_text = still_open.groupBy("doc_id").agg(F.collect_list(F.struct("sample", "start", "n", "copies")).alias("runs"))
     cut = texts.join(by_text, "doc_id").select("doc_id", "text", "runs").mapInArrow(_cut(length), "sample long, doc_id long, start int, copies int, bytes binary")
-    cut = cut.join(F.broadcast(wide), "sample", "left").withColumn("shards", F.coalesce("shards", F.lit(1)))
+    cut = cut.join(wide, "sample", "left").withColumn("shards", F.coalesce("shards", F.lit(1)))
     cut = cut.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.col("shards"))).repartition("sample", "shard")
     # Rows delivered twice would cut their runs twice.
     cut = cut.groupBy("sample", "shard", "doc_id", "start").agg(F.max("copies").alias("copies"), F.max("shards").alias("shards"), F.first("bytes").alias("bytes"))

@@ -7,6 +7,7 @@ bytes make words, and words make windows, without a Python loop per item.
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
@@ -152,6 +153,14 @@ def sampled_runs(values: np.ndarray, first: np.ndarray, window: int, sample: int
     )
 
 
+def release_memory() -> None:
+    """Return freed memory to the system at the end of a task, so that idle Python workers stay small."""
+    pa.default_memory_pool().release_unused()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Hand texts to Python tasks in small batches.
 
