@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +101,11 @@ class PieceCodec:
         self.piece_start = np.cumsum(self.piece_size) - self.piece_size
         self.opens_word = np.array([x.piece.startswith(MARK) for x in model.pieces])
 
+    def forget(self) -> None:
+        """Drop all words met so far."""
+        self.ids.clear()
+        self.different.clear()
+
     def _reference(self, words: list[str]) -> list[list[int]]:
         """The library's ids; it puts its own prefix in front, so words lend it theirs or get the prefix's id removed."""
         if not self.prefix:
@@ -141,8 +147,7 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[int], list[bool]]:
         """Of each text: its ids, the number of words on which the libraries differed, and whether the ids decode to the text."""
         if len(self.ids) > KEPT_WORDS:
-            self.ids.clear()
-            self.different.clear()
+            self.forget()
         words = [self.split(self.prefix + x) if x else [] for x in map(self.ready, texts)]
         self.learn(set().union(*words))
         differences = [sum(x in self.different for x in w) if self.different else 0 for w in words]
@@ -159,6 +164,12 @@ class PieceCodec:
         return self.decode_bytes(ids).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def worker_codec(model_bytes: bytes) -> PieceCodec:
+    """The codec of this worker.  The tokenizers library's threads keep memory of every tokenizer ever built, so tasks share one."""
+    return PieceCodec(model_bytes)
+
+
 def encode_pieces(documents: DataFrame, model_file: str, batch_bytes: int = 1 << 20) -> DataFrame:
     """The documents with token_ids, n_tokens, n_differences and round_trip: whether decoding gives the text back."""
     with open(model_file, "rb") as file:
@@ -170,8 +181,7 @@ def encode_pieces(documents: DataFrame, model_file: str, batch_bytes: int = 1 <<
     text = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each task builds its own, so nothing large outlives it in the worker.
-        codec = PieceCodec(shared.value)
+        codec = worker_codec(shared.value)
         for batch in batches:
             size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
             part = np.cumsum(size, dtype=np.int64) // batch_bytes
@@ -183,7 +193,7 @@ def encode_pieces(documents: DataFrame, model_file: str, batch_bytes: int = 1 <<
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate(ids)))
                 columns = [lists, pa.array(np.diff(bounds)), pa.array(differences, pa.int64()), pa.array(same)]
                 yield pa.RecordBatch.from_arrays([*own.columns, *columns], [*own.schema.names, *added])
-        del codec
+        codec.forget()
         release_memory()
 
     return documents.mapInArrow(run, schema)

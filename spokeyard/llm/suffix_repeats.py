@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from spokeyard.llm.texts import BYTE_VALUES, Digests, mix, pieces, release_memory, sampled_runs, store
 
 COMBINE_ROWS = 250_000
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 2 << 20
 
 _RUNS = "sample long, run long, doc_id long, start int, n int, copies int, shared int"
 _NAMES = ["sample", "run", "doc_id", "start", "n", "copies", "shared"]
