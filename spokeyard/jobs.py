@@ -225,6 +225,17 @@ def peak_bikes_in_use(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.peak_bikes_in_use(_current(spark, feed_dir, TIMES))
 
 
+def ride_time_by_factor_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips and mean duration by every two of age, stations, hour, membership and weekday."""
+    feeds = _feeds(spark, feed_dir)
+    return analytics.ride_time_by_factor_pairs(curation.current_trips(feeds.trip, ["rider_id"] + STATIONS + TIMES), curation.upsert_riders(feeds.rider))
+
+
+def spend_restatements(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each month's spend as it was known at every later month's end."""
+    return analytics.spend_restatements(_feeds(spark, feed_dir).payment)
+
+
 def weekday_hour_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rides and mean duration per weekday and start hour."""
     return analytics.weekday_hour_profile(_current(spark, feed_dir, TIMES))

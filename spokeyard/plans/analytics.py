@@ -14,12 +14,14 @@ the calendar) instead of sorting all of a rider's trips in one task.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeyard import functions as fn
+from spokeyard.operators.dedup import latest_per_key
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -436,3 +438,47 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
         F.date_from_unix_date(F.col("day").cast("int")).alias("date"), F.col("peak.in_use").alias("peak_bikes"),
         F.timestamp_seconds(-F.col("peak.early") * 60).alias("peak_at"),
     )
+
+
+def spend_restatements(payment_feed: DataFrame) -> DataFrame:
+    """Spend per month as it was known at the end of every month in which payments landed.
+
+    Each version of a payment counts from the month it landed up to the month
+    its next version did.  Payments with equal months are added up first, so
+    only these sums, whose number the calendar bounds, are repeated for every
+    month they were known in.
+    """
+    month = F.trunc(fn.utc_date("landed_at"), "month")
+    rows = payment_feed.select("payment_id", "date", "amount", "landed_at", month.alias("known_from"))
+    # The calendar bounds this list.
+    closings = sorted(r[0] for r in rows.select("known_from").distinct().collect())
+    versions = latest_per_key(rows, ["payment_id", "known_from"], "landed_at")
+    following = F.lead("known_from").over(Window.partitionBy("payment_id").orderBy("known_from"))
+    known = versions.select(
+        "known_from", following.alias("known_until"), F.trunc(fn.parse_iso_date("date"), "month").alias("spend_month"), fn.parse_amount("amount").cast("double").alias("amount")
+    )
+    sums = known.groupBy("known_from", "known_until", "spend_month").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("spend"))
+    every = F.array(*(F.lit(c) for c in closings)).cast("array<date>")
+    repeated = sums.withColumn("closing_month", F.explode(every)).where("closing_month >= known_from and (known_until is null or closing_month < known_until)")
+    return repeated.groupBy("closing_month", "spend_month").agg(F.sum("payments").alias("payments"), F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"))
+
+
+def ride_time_by_factor_pairs(trips: DataFrame, riders: DataFrame) -> DataFrame:
+    """Trips and mean duration for every two of six factors together and every pair of their values.
+
+    ``riders`` has one current record per rider.  Missing values form groups
+    of their own, so each pair of factors counts all trips.
+    """
+    current = riders.select("rider_id", "birthday", "is_member")
+    start_date = fn.utc_date("started_at")
+    factors = {
+        "age": fn.whole_years("birthday", start_date), "end_station": F.col("end_station_id"), "hour": fn.utc_hour("started_at"),
+        "membership": F.col("is_member"), "start_station": F.col("start_station_id"), "weekday": fn.weekday_name(start_date),
+    }
+    known = trips.join(current, "rider_id", "left").select("duration", *(value.cast("string").alias(name) for name, value in factors.items()))
+    pairs = [
+        F.struct(F.lit(a).alias("factor_1"), F.col(a).alias("value_1"), F.lit(b).alias("factor_2"), F.col(b).alias("value_2"))
+        for a, b in itertools.combinations(sorted(factors), 2)
+    ]
+    paired = known.select("duration", F.inline(F.array(*pairs)))
+    return paired.groupBy("factor_1", "value_1", "factor_2", "value_2").agg(F.count(F.lit(1)).alias("trips"), F.avg("duration").alias("avg_trip_duration"))

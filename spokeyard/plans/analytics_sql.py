@@ -165,3 +165,27 @@ swept AS (SELECT m, sum(d) OVER (ORDER BY m) AS n FROM changes)
 SELECT CAST(to_timestamp(m // 1440 * 86400) AS DATE) AS date, CAST(max(n) AS BIGINT) AS peak_bikes,
        to_timestamp(arg_max(m, (n, -m)) * 60) AS peak_at
 FROM swept WHERE m // 1440 IN (SELECT a // 1440 FROM rides) GROUP BY m // 1440"""
+
+
+SPEND_RESTATEMENTS_SQL = f"""
+WITH p AS (SELECT *, CAST(date_trunc('month', landed_at AT TIME ZONE 'UTC') AS DATE) AS m FROM payment_feed),
+known AS (SELECT c.m AS closing_month, p.*, row_number() OVER (PARTITION BY c.m, payment_id ORDER BY landed_at DESC) AS rn
+          FROM (SELECT DISTINCT m FROM p) c JOIN p ON p.m <= c.m)
+SELECT closing_month, CAST(date_trunc('month', {R.iso_date('date')}) AS DATE) AS spend_month, count(*) AS payments,
+       coalesce(sum(CAST({R.decimal_float('amount')} AS DOUBLE)), 0.0) AS spend
+FROM known WHERE rn = 1 GROUP BY 1, 2"""
+
+_FACTORS = {
+    "age": R.whole_years("birthday", "CAST(started_at AS DATE)"), "end_station": "end_station_id", "hour": "hour(started_at)",
+    "membership": "is_member", "start_station": "start_station_id", "weekday": "dayname(started_at)",
+}
+
+RIDE_TIME_BY_FACTOR_PAIRS_SQL = f"""{_CUR},
+known AS (SELECT cur.*, birthday, is_member FROM cur LEFT JOIN (
+  SELECT {R.int_id('rider_id')} AS id, arg_max(row({R.iso_date('birthday')}), landed_at)[1] AS birthday,
+         arg_max(row({R.flag('is_member')}), landed_at)[1] AS is_member FROM rider_feed GROUP BY 1) r ON cur.rider_id = r.id)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS factor_1, CAST({_FACTORS[a]} AS VARCHAR) AS value_1, '{b}' AS factor_2, CAST({_FACTORS[b]} AS VARCHAR) AS value_2, "
+    "count(*) AS trips, avg(duration) AS avg_trip_duration FROM known GROUP BY 2, 4"
+    for a in _FACTORS for b in _FACTORS if a < b
+)
