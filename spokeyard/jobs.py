@@ -21,6 +21,7 @@ from spokeyard.plans.incremental import IncrementalTripLoad
 from spokeyard.plans.pipeline import Warehouse
 from spokeyard.plans.privacy import erase_riders
 from spokeyard.plans.profile import profile_feeds
+from spokeyard.plans.release import release_trips
 from spokeyard.plans.updates import MaintainedWarehouse, landed_before
 from spokeyard.session import configure, new_work_root
 from spokeyard.sources.feeds import Feeds
@@ -149,6 +150,12 @@ def fact_trip_clustered(spark: SparkSession, feed_dir: str, root: str | None = N
     return file_ranges(write_clustered(warehouse.build_trip_fact(), warehouse.store, files=files))
 
 
+def open_trip_release(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Publish rides without rider or trip ids, coarsened until every row covers at least five riders."""
+    trips = _current(spark, feed_dir, ["rider_id"] + STATIONS + TIMES)
+    return release_trips(trips, _store(spark, "released", root))
+
+
 def trip_quarantine(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Store passing trips typed and failing trips with reasons; return the failing rows."""
     feeds = _feeds(spark, feed_dir)

@@ -189,3 +189,17 @@ known AS (SELECT cur.*, birthday, is_member FROM cur LEFT JOIN (
     "count(*) AS trips, avg(duration) AS avg_trip_duration FROM known GROUP BY 2, 4"
     for a in _FACTORS for b in _FACTORS if a < b
 )
+
+
+OPEN_TRIP_RELEASE_SQL = f"""{_CUR},
+t AS (SELECT trip_id, rider_id, start_station_id AS s, end_station_id AS e, CAST(started_at AS DATE) AS d,
+             CAST(date_trunc('month', started_at) AS DATE) AS m, duration
+      FROM cur WHERE started_at IS NOT NULL AND rider_id IS NOT NULL AND start_station_id IS NOT NULL),
+one AS (SELECT *, (SELECT count(DISTINCT rider_id) FROM t x WHERE x.s = t.s AND x.e IS NOT DISTINCT FROM t.e AND x.d = t.d) AS n FROM t),
+two AS (SELECT * EXCLUDE n, (SELECT count(DISTINCT rider_id) FROM one x WHERE x.n < 5 AND x.s = one.s AND x.e IS NOT DISTINCT FROM one.e AND x.m = one.m) AS n
+        FROM one WHERE n < 5),
+three AS (SELECT * EXCLUDE n, (SELECT count(DISTINCT rider_id) FROM two x WHERE x.n < 5 AND x.s = two.s AND x.m = two.m) AS n FROM two WHERE n < 5)
+SELECT 'day' AS detail, s AS start_station_id, e AS end_station_id, d AS period_start, count(*) AS trips, CAST(coalesce(sum(duration), 0) AS BIGINT) AS total_minutes
+FROM one WHERE n >= 5 GROUP BY s, e, d
+UNION ALL SELECT 'month', s, e, m, count(*), CAST(coalesce(sum(duration), 0) AS BIGINT) FROM two WHERE n >= 5 GROUP BY s, e, m
+UNION ALL SELECT 'station', s, NULL, m, count(*), CAST(coalesce(sum(duration), 0) AS BIGINT) FROM three WHERE n >= 5 GROUP BY s, m"""

@@ -31,6 +31,7 @@ CASES = [
     ("warehouse_diff", C.WAREHOUSE_DIFF_SQL),
     ("peak_bikes_in_use", A.PEAK_BIKES_IN_USE_SQL),
     ("spend_restatements", A.SPEND_RESTATEMENTS_SQL),
+    ("open_trip_release", A.OPEN_TRIP_RELEASE_SQL),
     ("ride_time_by_factor_pairs", A.RIDE_TIME_BY_FACTOR_PAIRS_SQL),
     ("station_daily_flow", A.STATION_DAILY_FLOW_SQL),
     ("top_imbalanced_stations", A.TOP_IMBALANCED_STATIONS_SQL),

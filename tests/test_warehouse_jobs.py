@@ -19,6 +19,7 @@ from spokeyard.plans.compare import ComparableTables, differences, differing_buc
 from spokeyard.plans.delivery import AuditedTripLoad
 from spokeyard.plans.privacy import erase_riders
 from spokeyard.plans.profile import profile_feed
+from spokeyard.plans.release import release_trips
 from spokeyard.plans.updates import MaintainedWarehouse
 from spokeyard.sources.storage import RefreshStopped, TableStore
 
@@ -207,3 +208,18 @@ def test_landed_files_become_reports_below_one_root(spark, tmp_path):
     assert all(spark.read.parquet(f"{tmp_path}/one/{place}").count() == n for place, n in first)
     assert {os.path.basename(p) for p in glob.glob(f"{tmp_path}/one/*")} == {"Bronze", "Silver", "Gold", "Reports", "Unreadable"}
     assert os.listdir(tmp_path) == ["one"]
+
+
+def test_released_rows_cover_enough_riders(spark, tmp_path):
+    at = lambda month, day: datetime(2022, month, day, 8)
+    # Three riders meet on one day, two more over the month; the last station has one rider too few.
+    rides = [(r, "a", "b", at(3, 1), 10) for r in (1, 2, 3, 3)] + [(4, "a", "c", at(3, 2), None), (5, "a", "c", at(3, 9), 5), (6, "a", None, at(3, 9), 1), (7, "a", None, at(3, 9), 1)]
+    rides += [(8, "z", "b", at(4, 1), 9), (8, "z", "b", at(4, 2), 9), (None, "a", "b", at(3, 1), 10), (9, None, "b", at(3, 1), 10), (9, "a", "b", None, 10)]
+    trips = spark.createDataFrame(rides, "rider_id int, start_station_id string, end_station_id string, started_at timestamp, duration int")
+    store = TableStore(spark, str(tmp_path))
+    assert rows(release_trips(trips, store, least_riders=2)) == sorted([
+        ("day", "a", "b", date(2022, 3, 1), 4, 40), ("day", "a", None, date(2022, 3, 9), 2, 2), ("month", "a", "c", date(2022, 3, 1), 2, 5),
+    ], key=str)
+    assert rows(store.read("open_trips_withheld")) == [(date(2022, 4, 1), 2)]
+    assert rows(release_trips(trips, store, least_riders=7)) == [("station", "a", None, date(2022, 3, 1), 8, 47)]
+    assert [os.path.basename(p) for p in glob.glob(f"{tmp_path}/open_trips/month=*")] == ["month=2022-03"]
