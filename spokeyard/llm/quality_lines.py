@@ -6,8 +6,10 @@ at least ``MIN_CONTENT`` of its word characters stand in content lines and no
 base rule rejects it (fewer than 10 words, or more than a fifth of its words
 in 5-word windows that the text repeats).
 
-The field is fitted on documents labelled good or bad; their lines take the
-document's label.  At most ``SAMPLE_DOCUMENTS`` labelled documents are used,
+The field is fitted on documents labelled good or bad.  A line takes its
+document's label, and half of the training sequences are spliced from a good
+and a bad text, so that the field learns where labels change inside a
+document, as between a menu and the article below it.  At most ``SAMPLE_DOCUMENTS`` labelled documents are used,
 picked by a hash of their id, and of each at most ``SAMPLE_SEQUENCES``
 sequences of lines, spread over the whole text; everything else covers all rows.  Without
 labelled documents of both kinds every line counts as content.
@@ -121,17 +123,19 @@ class LineField:
         return cls(weights, np.zeros((2, 2)))
 
     @classmethod
-    def fit(cls, sequences: list[np.ndarray], labels: list[int], steps: int = 200, rate: float = 0.1, decay: float = 1e-3) -> LineField:
-        """Maximise the likelihood of the labellings by gradient ascent; all sequences advance in lock step."""
+    def fit(cls, sequences: list[np.ndarray], labels: list[np.ndarray], steps: int = 200, rate: float = 0.1, decay: float = 1e-3) -> LineField:
+        """Maximise the likelihood of the lines' labels by gradient ascent; all sequences advance in lock step."""
         by = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
         lengths = np.array([len(sequences[i]) for i in by])
-        y = np.array([labels[i] for i in by])
         x = np.zeros((lengths[0], len(by), N_FEATURES))
+        y = np.zeros((lengths[0], len(by), 2))
         for k, i in enumerate(by):
             x[: lengths[k], k] = sequences[i]
+            y[: lengths[k], k] = np.eye(2)[labels[i]]
         live = [int(np.searchsorted(-lengths, -t, "left")) for t in range(lengths[0])]
         # Losing a good document costs more than keeping a bad one.
-        share = np.where(y == 1, GOOD_WEIGHT / max(y.sum(), 1), (1 - GOOD_WEIGHT) / max((1 - y).sum(), 1)) / lengths
+        mean = y.sum(0) / lengths[:, None]
+        share = mean @ (np.array([1 - GOOD_WEIGHT, GOOD_WEIGHT]) / np.maximum(mean.sum(0), 1)) / lengths
         parameters = np.zeros((N_FEATURES + 2, 2))
         first, second = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, steps + 1):
@@ -145,15 +149,15 @@ class LineField:
             for t in range(len(x) - 2, -1, -1):
                 n = live[t + 1]
                 backward[t, :n] = np.logaddexp.reduce(change + (score[t + 1, :n] + backward[t + 1, :n])[:, None, :], axis=2)
-            total = np.logaddexp.reduce(forward[lengths - 1, np.arange(len(y))], axis=1)
+            total = np.logaddexp.reduce(forward[lengths - 1, np.arange(len(by))], axis=1)
             gradient = -decay * parameters
             for t in range(len(x)):
                 n = live[t]
-                miss = np.eye(2)[y[:n]] - np.exp(forward[t, :n] + backward[t, :n] - total[:n, None])
+                miss = y[t, :n] - np.exp(forward[t, :n] + backward[t, :n] - total[:n, None])
                 gradient[:-2] += (x[t, :n] * share[:n, None]).T @ miss
                 if t:
                     pair = np.exp(forward[t - 1, :n, :, None] + change + (score[t, :n] + backward[t, :n])[:, None, :] - total[:n, None, None])
-                    seen = np.eye(2)[y[:n]][:, :, None] * np.eye(2)[y[:n]][:, None, :]
+                    seen = y[t - 1, :n, :, None] * y[t, :n, None, :]
                     gradient[-2:] += np.tensordot(share[:n], seen - pair, 1)
             first = 0.9 * first + 0.1 * gradient
             second = 0.99 * second + 0.01 * gradient**2
@@ -184,6 +188,23 @@ class LineField:
         return label == 1
 
 
+def _splice(good: list[np.ndarray], bad: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Training sequences and the labels of their lines; every second pair of a good and a bad one swaps its second halves."""
+    order = np.random.default_rng(0)
+    good, bad = ([kind[i] for i in order.permutation(len(kind))] for kind in (good, bad))
+    sequences, labels = [], []
+    for k in range(max(len(good), len(bad))):
+        pair = [(kind[k], np.full(len(kind[k]), label)) for label, kind in enumerate((bad, good)) if k < len(kind)]
+        if len(pair) == 2 and k % 2:
+            heads = [[part[: -(-len(part) // 2)] for part in one] for one in pair]
+            tails = [[part[-(-len(part) // 2) :] for part in one] for one in pair]
+            pair = [[np.concatenate(both) for both in zip(head, tail)] for head, tail in zip(heads, tails[::-1])]
+        for lines, own in pair:
+            sequences.append(lines)
+            labels.append(own)
+    return sequences, labels
+
+
 def _training_lines(n_lines: int, sequences: int) -> np.ndarray:
     """The lines of at most ``sequences`` training sequences of a text, picked by a hash of their place."""
     places = np.arange(-(-n_lines // SEQUENCE_LINES))
@@ -215,13 +236,12 @@ def fit_line_field(documents: DataFrame, labels: DataFrame, sample_documents: in
     sample = half[0].unionByName(half[1])
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text")
     rows = texts.mapInArrow(_line_features(sample_sequences), "quality int, features array<double>").collect()
-    sequences, kinds = [], []
+    sequences = ([], [])
     for row in sorted(rows):
         lines = np.array(row.features).reshape(-1, N_FEATURES)
-        for i in range(0, len(lines), SEQUENCE_LINES):
-            sequences.append(lines[i : i + SEQUENCE_LINES])
-            kinds.append(row.quality)
-    return LineField.fit(sequences, kinds) if len(set(kinds)) == 2 else LineField.all_content()
+        sequences[row.quality].extend(lines[i : i + SEQUENCE_LINES] for i in range(0, len(lines), SEQUENCE_LINES))
+    bad, good = sequences
+    return LineField.fit(*_splice(good, bad)) if good and bad else LineField.all_content()
 
 
 def judge(documents: DataFrame, field: LineField, min_content: float = MIN_CONTENT) -> DataFrame:

@@ -65,3 +65,19 @@ def test_training_reaches_the_end_of_long_documents(spark, monkeypatch):
     fit_line_field(documents, spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int"))
     assert len(seen) == 26 and max(map(len, seen)) == 40
     assert any(x[:, 1].any() for x in seen) and any(not x[:, 1].any() for x in seen if len(x) == 40)
+
+
+def test_labels_follow_the_lines_of_mixed_documents(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
+    clean = lambda n: [" ".join(word() for _ in range(12)) + "." for _ in range(n)]
+    menu = lambda n: [" | ".join(word() for _ in range(9)) for _ in range(n)]
+    # Texts made up for this test: the labelled ones are all article or all menu, the last ones have menus around an article.
+    pure = [(i, "\n".join((clean if i % 2 else menu)(6))) for i in range(200)]
+    field = fit_line_field(spark.createDataFrame(pure, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i, _ in pure], "doc_id long, quality int"))
+    for article, kept in ((12, True), (3, False)):
+        text = "\n".join(menu(3) + clean(article) + menu(4))
+        data = np.frombuffer(text.encode(), np.uint8)
+        _, features, _, first_line = measure(data, np.array([0, len(data)]))
+        assert field.content(features, first_line).tolist() == [False] * 3 + [True] * article + [False] * 4
+        assert judge(spark.createDataFrame([(1, text)], "doc_id long, text string"), field).first().verdict.kept == kept
