@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeyard import functions as fn
+from spokeyard.session import ensure_checkpoint_dir
 
 FEATURES = [
     "trips", "mean_duration", "std_duration", "weekend_share", "mean_hour",
@@ -73,6 +74,8 @@ def score_members(model: PipelineModel, features: DataFrame) -> DataFrame:
 def member_classifier(trips: DataFrame, riders: DataFrame) -> DataFrame:
     """Every rider with trips, their stated flag (may be NULL), the model's
     member probability and predicted flag."""
-    feats = rider_features(trips).join(riders.select("rider_id", "is_member"), "rider_id", "left")
+    ensure_checkpoint_dir(trips.sparkSession)
+    # Scaling, fitting and scoring each read the features; they are small beside the trips they come from.
+    feats = rider_features(trips).join(riders.select("rider_id", "is_member"), "rider_id", "left").checkpoint()
     model = fit_member_model(feats.where(F.col("is_member").isNotNull()))
     return score_members(model, feats)

@@ -42,6 +42,19 @@ def test_member_classifier_held_out_accuracy(spark):
     assert accuracy > 0.9
 
 
+def test_member_classifier_reads_trips_once(spark):
+    trips, flags = _made_up_trips(spark, n_riders=40)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(trip_id):
+        read.add(1)
+        return trip_id
+
+    counted = trips.withColumn("start_station_id", F.udf(seen, "string")("trip_id"))
+    riders.member_classifier(counted, flags).collect()
+    assert read.value == trips.count()
+
+
 def test_member_classifier_scores_every_rider(spark, small_dir):
     out = jobs.member_classifier(spark, small_dir)
     feeds = Feeds(spark, small_dir)
