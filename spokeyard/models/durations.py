@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeyard import functions as fn
+from spokeyard.session import ensure_checkpoint_dir
 
 CATEGORIES = ["start_station", "end_station", "bike", "hour", "weekday"]
 NUMERIC = ["rider_age", "member"]
@@ -56,5 +57,7 @@ def predict_durations(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def trip_duration_model(trips: DataFrame, riders: DataFrame) -> DataFrame:
-    feats = trip_features(trips, riders)
+    ensure_checkpoint_dir(trips.sparkSession)
+    # Fitting reads the features more than once, and prediction again.
+    feats = trip_features(trips, riders).checkpoint()
     return predict_durations(fit_duration_model(feats), feats)

@@ -55,6 +55,20 @@ def test_member_classifier_reads_trips_once(spark):
     assert read.value == trips.count()
 
 
+def test_duration_model_reads_trips_once(spark):
+    trips, flags = _made_up_trips(spark, n_riders=40)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(trip_id):
+        read.add(1)
+        return trip_id
+
+    # As with current trips, a shuffle lies between the feed and the model.
+    counted = trips.withColumn("start_station_id", F.udf(seen, "string")("trip_id")).repartition(4, "trip_id")
+    durations.trip_duration_model(counted, flags.withColumn("birthday", F.lit("1990-01-01").cast("date"))).collect()
+    assert read.value == trips.count()
+
+
 def test_member_classifier_scores_every_rider(spark, small_dir):
     out = jobs.member_classifier(spark, small_dir)
     feeds = Feeds(spark, small_dir)
