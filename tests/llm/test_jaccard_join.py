@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from spokeyard.llm import jaccard_join
 from spokeyard.llm.jaccard_join import InvertedLists, near_duplicates
@@ -79,3 +80,10 @@ def test_search_returns_documents_with_enough_overlap():
     for needed in (1, 20, 50, int(overlap.max())):
         found = InvertedLists(np.concatenate(documents), owner).search(query, np.full(5, needed))
         assert found.tolist() == (overlap >= needed).tolist()
+
+
+def test_components_that_are_linked_once_give_no_further_links():
+    text, n = " ".join(f"w{i}" for i in range(50)), 30
+    columns = {"cluster": [0] * 2 * n, "low": [0] * 2 * n, "high": [0] * 2 * n, "doc_id": list(range(2 * n)), "label": [0] * n + [n] * n, "block": [0] * 2 * n}
+    rows = pa.RecordBatch.from_pydict({**columns, "text": [text] * 2 * n})
+    assert sum(x.num_rows for x in jaccard_join._search_blocks(5, 80)(iter([rows]))) == 1
