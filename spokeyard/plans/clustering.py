@@ -54,7 +54,9 @@ def write_clustered(fact_trip: DataFrame, store: TableStore, name: str = "fact_t
 def file_ranges(stored: DataFrame) -> DataFrame:
     """Rows and the range of dates and start stations of every file of the clustered fact."""
     date, station = "started_at_date_id", "start_station_id"
-    return stored.groupBy(F.regexp_extract(F.input_file_name(), "[^/]+/[^/]+$", 0).alias("file")).agg(
+    ranges = stored.groupBy(F.input_file_name().alias("file")).agg(
         F.count(F.lit(1)).alias("row_count"), F.min(date).alias("min_date_id"), F.max(date).alias("max_date_id"),
         F.min(station).alias("min_station_id"), F.max(station).alias("max_station_id"),
     )
+    # Paths are shortened once per file, not once per row.
+    return ranges.withColumn("file", F.substring_index("file", "/", -2))
