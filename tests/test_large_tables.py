@@ -26,3 +26,13 @@ def test_file_names_are_cut_from_paths_once_per_file(spark, tmp_path):
     found = ranges.first()
     assert found.file.startswith("_cell=0/part-") and found[1:] == (2, 1, 2, "a", "a")
     assert "(input_file_name()" not in ranges._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_duplicate_trips_are_counted_with_one_shuffle(spark):
+    day = dt.datetime(2022, 1, 1)
+    columns = schemas.feed_columns("trip_feed") + ["source_file", "landed_at"]
+    # Made-up deliveries: a null, an empty text and a repeat.
+    rows = [("a", x, "1", "2", "s", "t", "7", file, day) for x, file in ((None, "f"), ("", "f"), (None, "g"))] + [("b", "x", "1", "2", "s", "t", "7", "f", day)]
+    found = curation.duplicate_trips(spark.createDataFrame(rows, ", ".join(f"{c} {'timestamp' if c == 'landed_at' else 'string'}" for c in columns)))
+    assert [tuple(r) for r in found.collect()] == [("a", 3, 2, 2, day, day)]
+    assert plan(found).count("Exchange hashpartitioning") == 1 and "Expand" not in plan(found)
