@@ -28,7 +28,8 @@ class ComparableTables:
 
     def write(self, rows: DataFrame, name: str, key: str) -> None:
         """Store a table whose ``key`` is unique and never null, and the digest of each of its buckets."""
-        bucketed = rows.withColumn(BUCKET_COL, F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")).repartition(BUCKET_COL)
+        # Each task writes its part of every bucket, which spares a shuffle of the whole table.
+        bucketed = rows.withColumn(BUCKET_COL, F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int"))
         self.store.replace(bucketed, name, BUCKET_COL)
         # Hashes pass over nulls, so each value is hashed with whether it is one.
         values = [x for c in rows.columns for x in (F.isnull(c), F.col(c))]

@@ -36,3 +36,10 @@ def test_duplicate_trips_are_counted_with_one_shuffle(spark):
     found = curation.duplicate_trips(spark.createDataFrame(rows, ", ".join(f"{c} {'timestamp' if c == 'landed_at' else 'string'}" for c in columns)))
     assert [tuple(r) for r in found.collect()] == [("a", 3, 2, 2, day, day)]
     assert plan(found).count("Exchange hashpartitioning") == 1 and "Expand" not in plan(found)
+
+
+def test_compared_tables_are_stored_by_the_tasks_that_hold_them(spark):
+    tables = ComparableTables(TableStore(spark, new_work_root(spark, "compared")), buckets=2)
+    tables.write(spark.range(1000).repartition(4), "numbers", "id")
+    stored = tables.store.current("numbers", BUCKET_COL)
+    assert stored.count() == 1000 and len(stored.inputFiles()) == 8
