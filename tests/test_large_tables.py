@@ -43,3 +43,11 @@ def test_compared_tables_are_stored_by_the_tasks_that_hold_them(spark):
     tables.write(spark.range(1000).repartition(4), "numbers", "id")
     stored = tables.store.current("numbers", BUCKET_COL)
     assert stored.count() == 1000 and len(stored.inputFiles()) == 8
+
+
+def test_an_update_picks_the_latest_versions_once(spark, odd_dir, monkeypatch):
+    picked, pick = [], updates.latest_per_key
+    monkeypatch.setattr(updates, "latest_per_key", lambda rows, key, order: picked.append(key[0]) or pick(rows, key, order))
+    feeds = Feeds(spark, odd_dir)
+    MaintainedWarehouse(TableStore(spark, new_work_root(spark, "maintained"))).update(feeds.trip, feeds.payment, feeds.rider)
+    assert picked == ["trip_id", "payment_key"]
