@@ -51,3 +51,11 @@ def test_an_update_picks_the_latest_versions_once(spark, odd_dir, monkeypatch):
     feeds = Feeds(spark, odd_dir)
     MaintainedWarehouse(TableStore(spark, new_work_root(spark, "maintained"))).update(feeds.trip, feeds.payment, feeds.rider)
     assert picked == ["trip_id", "payment_key"]
+
+
+def test_rides_are_grouped_by_rider_and_one_value_for_the_month(spark):
+    trips = spark.createDataFrame([(1, dt.datetime(2022, m, 1), dt.datetime(2022, m, 1, 0, 5)) for m in (1, 1, 2)], "rider_id int, started_at timestamp, ended_at timestamp")
+    riders, payments = spark.createDataFrame([(1, True)], "rider_id int, is_member boolean"), spark.createDataFrame([(1, 2.5)], "rider_id int, amount float")
+    found = analytics.member_monthly_riding(trips, riders, payments)
+    assert found.select("trips", "total_minutes", "riding_months", "lifetime_spend").first() == (3, 15, 2, 2.5)
+    assert "_month" in plan(found)
