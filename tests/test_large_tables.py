@@ -59,3 +59,15 @@ def test_rides_are_grouped_by_rider_and_one_value_for_the_month(spark):
     found = analytics.member_monthly_riding(trips, riders, payments)
     assert found.select("trips", "total_minutes", "riding_months", "lifetime_spend").first() == (3, 15, 2, 2.5)
     assert "_month" in plan(found)
+
+
+def test_members_are_picked_after_their_rides_are_added_up(spark, tmp_path):
+    starts = [dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 31), dt.datetime(2022, 12, 1), dt.datetime(2023, 1, 1)]
+    trips = spark.createDataFrame([(r, s, s) for r in (1, 2) for s in starts], "rider_id int, started_at timestamp, ended_at timestamp")
+    # From a file, so that Spark knows how small the table is.
+    spark.createDataFrame([(1, True), (1, True), (2, False)], "rider_id int, is_member boolean").write.parquet(f"{tmp_path}/riders")
+    riders = spark.read.parquet(f"{tmp_path}/riders")
+    found = analytics.member_spend_vs_monthly_rides(trips, riders, spark.createDataFrame([], "rider_id int, amount float"))
+    assert [tuple(r) for r in found.collect()] == [(1, None, 4, 3, 4 / 3)]
+    steps = found._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.rindex("Join ") < steps.index("Aggregate ")
