@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,40 @@ def test_trip_chains_link_across_midnight_and_break_on_gaps(spark):
     ]
 
 
+def test_trip_chains_equal_a_walk_over_each_riders_rides(spark):
+    """Made-up rides crowded into a few hours, many with equal starts; some end before they start."""
+    draw = random.Random(7)
+    start = dt.datetime(2022, 1, 1, 22)
+    rows = []
+    for i in range(1500):
+        started = start + dt.timedelta(minutes=draw.randrange(0, 600))
+        minutes = draw.choice([-5, 0, 5, 10, 20, 45, 90])
+        rows.append((draw.randrange(1, 12), f"t{i:04d}", started, started + dt.timedelta(minutes=minutes),
+                     draw.choice("AB"), draw.choice("AB"), minutes))
+    rows += [(None, "n1", start, start, "A", "A", 0), (1, "n2", None, start, "A", "A", None),
+             (1, "n3", start, None, "A", "A", None), (1, "n4", start, start, None, "A", 0), (1, "n5", start, start, "A", None, 0)]
+    chains = []
+    last = None
+    for ride in sorted((r for r in rows if None not in r), key=lambda r: (r[0], r[2], r[1])):
+        rider, _, started, ended, origin, target, minutes = ride
+        waited = last and (started - last[3]).total_seconds() / 60
+        if last and last[0] == rider and last[5] == origin and 0 <= waited <= 30:
+            chains[-1][2:] = [ended, chains[-1][3] + 1, chains[-1][4] + minutes]
+        else:
+            chains.append([rider, started, ended, 1, minutes])
+        last = ride
+    want = sorted(tuple(c) for c in chains if c[3] > 1)
+    assert len(want) > 100
+    assert sorted(tuple(r) for r in analytics.trip_chains(_trip_rows(spark, rows)).collect()) == want
+
+
+def test_trip_chains_shuffle_rides_once_and_hours_once(spark):
+    rides = _trip_rows(spark, [(1, "a", dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 1), "S1", "S2", 0)])
+    plan = analytics.trip_chains(rides)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+    assert "Join" not in plan
+
+
 def test_rider_trip_gaps_with_equal_starts(spark):
     t = dt.datetime
     rows = [
