@@ -11,6 +11,7 @@ from spokeyard import schemas
 from spokeyard.plans.pipeline import Warehouse
 from spokeyard.sources.storage import RefreshStopped, TableStore
 from spokeyard.streaming import jobs
+from spokeyard.streaming.batches import BatchTable
 from tests.oracle import assert_same_rows
 
 TRIPS = "trip_id string, rideable_type string, started_at string, ended_at string, start_station_id string, end_station_id string, rider_id string, landed_at timestamp, source_file string"
@@ -70,6 +71,24 @@ def test_hours_are_listed_once_after_flush_resume_and_a_late_file(spark, tmp_pat
     assert [r.trip_id for r in last.late_rows().collect()] == ["L"]
 
 
+def test_a_micro_batch_reads_the_stored_hours_once(spark, tmp_path, monkeypatch):
+    landing = Landing(spark, tmp_path, jobs.HourlyTripCounts)
+    read, reads = BatchTable._read, []
+    monkeypatch.setattr(BatchTable, "_read", lambda table: reads.append(table.path) or read(table))
+    emitted = lambda handler: sorted((r.batch_id, r.window_start.hour, r.trips) for r in handler.emitted.all().collect())
+    # Made-up deliveries: the second has no ride that counts, the third closes the hour, the fourth repeats a ride of it.
+    for rows, want in (
+        ([trip("A", DAY, DAY + HOUR)], []),
+        ([trip("L", DAY, DAY + 50 * HOUR), trip("N", DAY, DAY + 50 * HOUR)[:2] + (None, None, None, None, None, DAY, "f")], []),
+        ([trip("C", DAY + 50 * HOUR, DAY + 60 * HOUR)], [(2, 10, 1)]),
+        ([trip("A", DAY, DAY + HOUR)], [(2, 10, 1)]),
+    ):
+        reads.clear()
+        handler = landing.deliver(*rows)
+        assert reads == [handler.partials.path]
+        assert emitted(handler) == want
+
+
 def test_a_stop_while_replacing_a_merged_table_loses_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     frame = lambda *rows: spark.createDataFrame(list(rows), "k int, v string")
